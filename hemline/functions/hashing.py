@@ -9,7 +9,6 @@ HOLDOUT_SHARE = 0.2
 FOLDS = 5
 
 _SHARE_STEPS = 10_000
-_DIGEST_LENGTH = 64
 
 
 def split_hash(key: Column, seed: int = PRODUCT_SEED) -> Column:
@@ -28,12 +27,3 @@ def is_held_out(key: Column, share: float = HOLDOUT_SHARE, seed: int = PRODUCT_S
 def fold_of(key: Column, folds: int = FOLDS, seed: int = PRODUCT_SEED) -> Column:
     """The cross-validation fold of a key, from 0."""
     return (split_hash(key, seed) % folds).cast("int")
-
-
-def text_identity(text: Column) -> Column:
-    """A short stand-in for comparing texts: long ones become the SHA-256 of the whole text.
-
-    Comparing photo embeddings then sorts and shuffles 64 bytes each instead of kilobytes. Texts
-    that stay as they are, being shorter than a digest, cannot be mistaken for one.
-    """
-    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))

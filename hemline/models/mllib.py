@@ -15,10 +15,10 @@ from hemline.operators.levels import level_counts
 from hemline.operators.ranking import top_per_key
 from hemline.workspace import materialize, scratch_path
 
-# Every level of every tree is one pass over the training set, so a task should be worth
-# scheduling, and yet small enough to stay cached. Both are counted in rows times inputs.
-_MIN_TASK_VALUES = 100_000
-_MAX_TASK_VALUES = 30_000_000
+# Sizes in rows times inputs: the work that takes as long as scheduling one task, and the most that
+# one task should have to keep cached.
+_TASK_OVERHEAD_VALUES = 50_000
+_MAX_TASK_VALUES = 100_000_000
 
 
 def _frequent_levels(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
@@ -106,12 +106,12 @@ def training_set(
 ) -> DataFrame:
     """``features`` and ``columns``, stored in partitions that suit many short passes.
 
-    Rows are placed and ordered by their unique ``key``, so a seeded learner draws the same samples
-    however the input was laid out.
+    Every level of every tree is one pass. More tasks shorten its work but lengthen its scheduling,
+    and the two balance at the square root of the size. Rows are placed and ordered by their unique
+    ``key``, so a seeded learner draws the same samples on any cluster.
     """
     values = rows.count() * len(inputs.names)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, values // _MIN_TASK_VALUES), math.ceil(values / _MAX_TASK_VALUES))
+    tasks = max(2, math.isqrt(values // _TASK_OVERHEAD_VALUES), math.ceil(values / _MAX_TASK_VALUES))
     ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     return materialize(ordered.select(inputs.vector(), *columns))
 

@@ -2,6 +2,8 @@
 
 import sys
 from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,81 +21,114 @@ CANDIDATES = pa.schema(
     ]
 )
 
-# Similarities held at once; with the arrays derived from them, about 100 MB.
+# How many similarities a task holds at once.
 _CHUNK_CELLS = 4_000_000
+# Candidates beyond k that are rescored, so that a few near ties do not force a full comparison.
+_SPARE_CANDIDATES = 6
 
-# Tasks carry these functions with them, so executors do not need the package installed.
+# Tasks carry this code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
     """The vectors as rows of length 1, or zeros where they are null or zero."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    present = vectors.is_valid().to_numpy(zero_copy_only=False)
-    if not present.any():
-        return np.zeros((len(vectors), 0))
-    values = vectors.flatten().to_numpy().reshape(present.sum(), -1)
-    rows = np.zeros((len(vectors), values.shape[1]))
-    rows[present] = values
+    rows = np.zeros((len(vectors), size))
+    rows[np.asarray(vectors.is_valid())] = vectors.flatten().to_numpy().reshape(-1, size)
     # Scaling by the largest component first keeps the squares within range.
-    for order in (np.inf, 2):
-        lengths = np.linalg.norm(rows, order, axis=1, keepdims=True)
-        rows /= np.where(lengths == 0, 1, lengths)
+    largest = np.maximum(rows.max(axis=1), -rows.min(axis=1))
+    rows /= np.where(largest == 0, 1, largest)[:, None]
+    rows /= np.maximum(1, np.sqrt(np.einsum("ij,ij->i", rows, rows)))[:, None]
     return rows
 
 
-def _similarities(queries: np.ndarray, corpus: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The cosines of unit rows, a bounded run of queries at a time."""
-    if 0 in (queries.shape[1], corpus.shape[1]):
-        queries, corpus = queries[:, :0], corpus[:, :0]
-    step = max(1, _CHUNK_CELLS // len(corpus))
-    for start in range(0, len(queries), step):
-        run = slice(start, start + step)
-        yield run, queries[run] @ corpus.T
+def _runs(n_rows: int, width: int) -> Iterator[slice]:
+    step = max(1, _CHUNK_CELLS // width)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
-def best_in_tile(tile: pa.Table, k: int, allows: Callable | None) -> pa.Table:
-    """Each query's ``k`` best candidates in one tile, by rounded similarity and then lower id.
+def _largest(scores: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` highest scores, in no particular order."""
+    first = max(0, scores.shape[1] - n)
+    return np.argpartition(scores, first, axis=1)[:, first:]
 
-    Queries are the rows where ``asks`` is true. ``allows`` compares the ``group`` of a candidate
-    with the query's to say if it is eligible.
+
+class _Block:
+    """The candidates of one tile, which answer any number of queries exactly.
+
+    Single precision, at half the cost, picks a shortlist that is rescored in double precision.
+    Where its rounding error could have left out a winner, the query is compared with all of them.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, size: int, k: int, allows: Callable | None) -> None:
+        self.k, self.allows = k, allows
+        self.ids, self.demand, self.groups = rows["id"], rows["demand"], rows["group"].to_numpy()
+        self.units = unit_rows(rows["vector"], size)
+        self.rough_units = self.units.astype(np.float32)
+        self.rough_error = (size + 2) * float(np.finfo(np.float32).eps)
+        # Below 1, so it only decides between candidates whose rounded similarity is equal.
+        self.tie_break = self.ids.to_numpy().argsort().argsort() / len(self.ids)
+
+    def _top(self, similarity: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        best = _largest(np.rint(similarity * 10.0**TIE_DECIMALS) - self.tie_break[columns], self.k)
+        return np.take_along_axis(similarity, best, 1), np.take_along_axis(columns, best, 1)
+
+    def answer(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        """The best eligible candidates of each query."""
+        units = unit_rows(queries["vector"], self.units.shape[1])
+        rough = units.astype(np.float32) @ self.rough_units.T
+        if self.allows is not None:
+            rough[~self.allows(self.groups, queries["group"].to_numpy()[:, None])] = -np.inf
+        shortlist = _largest(rough, self.k + _SPARE_CANDIDATES)
+        listed = np.take_along_axis(rough, shortlist, 1)
+        exact = np.array([self.units[own] @ unit for own, unit in zip(shortlist, units)])
+        similarity, found = self._top(np.where(np.isinf(listed), -np.inf, exact), shortlist)
+
+        unsure = similarity.min(axis=1) < listed.min(axis=1) + self.rough_error
+        if unsure.any():
+            exact = np.where(np.isinf(rough[unsure]), -np.inf, units[unsure] @ self.units.T)
+            similarity[unsure], found[unsure] = self._top(exact, np.arange(len(self.ids))[None])
+
+        is_eligible = np.isfinite(similarity)
+        asker, neighbor = np.nonzero(is_eligible)[0], found[is_eligible]
+        columns = [queries["id"].take(asker), self.ids.take(neighbor), similarity[is_eligible]]
+        return pa.record_batch([*columns, self.demand.take(neighbor)], schema=CANDIDATES)
+
+
+def _by_tile_and_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        tile, asks = batch["tile"].to_numpy(), np.asarray(batch["asks"])
+        changes = np.flatnonzero((np.diff(tile) != 0) | np.diff(asks)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield (tile[start], asks[start]), batch[start:end]
+
+
+def search_tiles(
+    batches: Iterator[pa.RecordBatch], size: int, k: int, allows: Callable | None
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best candidates in each tile, by rounded similarity and then lower id.
+
+    Rows arrive sorted by ``tile`` and ``asks``: first a tile's candidates, which are kept, and then
+    its queries, which stream past. ``allows`` compares a candidate's ``group`` with a query's.
     """
-    asks = tile["asks"].to_numpy()
-    queries, corpus = tile.filter(asks), tile.filter(~asks)
-    if not queries.num_rows or not corpus.num_rows:
-        return CANDIDATES.empty_table()
-    query_ids, query_groups = queries["id"].to_numpy(), queries["group"].to_numpy()
-    corpus_groups = corpus["group"].to_numpy()
-    # Below 1, so it only decides between candidates whose rounded similarity is equal.
-    tie_break = corpus["id"].to_numpy().argsort().argsort() / corpus.num_rows
-    k = min(k, corpus.num_rows)
-    found = []
-    for run, similarity in _similarities(unit_rows(queries["vector"]), unit_rows(corpus["vector"])):
-        order = similarity * -(10.0**TIE_DECIMALS)
-        np.rint(order, out=order)
-        order += tie_break
-        if allows is not None:
-            order[~allows(corpus_groups, query_groups[run, None])] = np.inf
-        best = np.argpartition(order, k - 1, axis=1)[:, :k]
-        row, place = np.nonzero(np.isfinite(np.take_along_axis(order, best, axis=1)))
-        column = best[row, place]
-        arrays = [
-            query_ids[run][row],
-            corpus["id"].take(column),
-            similarity[row, column],
-            corpus["demand"].take(column),
-        ]
-        found.append(pa.table(arrays, schema=CANDIDATES))
-    return pa.concat_tables(found)
+    block_tile = block = None
+    for (tile, asks), pieces in groupby(_by_tile_and_side(batches), itemgetter(0)):
+        parts = map(itemgetter(1), pieces)
+        if not asks:
+            block_tile, block = tile, _Block(pa.concat_batches(list(parts)), size, k, allows)
+        elif tile == block_tile:
+            for queries in parts:
+                for run in _runs(len(queries), len(block.ids)):
+                    yield block.answer(queries[run])
 
 
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.Array:
     """For each vector, the numbers of its ``n`` most similar unit ``centres``, best first."""
-    nearest = np.empty((len(vectors), n), dtype=np.int32)
-    for run, similarity in _similarities(unit_rows(vectors).astype(centres.dtype), centres):
-        best = np.argpartition(-similarity, n - 1, axis=1)[:, :n]
-        order = np.argsort(-np.take_along_axis(similarity, best, axis=1), axis=1)
-        nearest[run] = np.take_along_axis(best, order, axis=1)
+    units = unit_rows(vectors, centres.shape[1]).astype(centres.dtype)
+    nearest = np.empty((len(units), n), dtype=np.int32)
+    for run in _runs(len(units), len(centres)):
+        similarity = units[run] @ centres.T
+        best = _largest(similarity, n)
+        order = np.argsort(-np.take_along_axis(similarity, best, 1))
+        nearest[run] = np.take_along_axis(best, order, 1)
     offsets = np.arange(0, nearest.size + 1, n, dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, nearest.ravel())

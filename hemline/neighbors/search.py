@@ -9,6 +9,7 @@ never become rows. An exact answer still has to weigh every pair, so when that i
 import math
 import operator
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple, Protocol
 
@@ -18,16 +19,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.functions.literals import constant
 from hemline.functions.vectors import parse_embedding
-from hemline.neighbors.kernels import CANDIDATES, TIE_DECIMALS, best_in_tile
+from hemline.neighbors.kernels import CANDIDATES, TIE_DECIMALS, search_tiles
 from hemline.operators.ranking import top_per_key
 from hemline.schema import EMBEDDING_SIZE
 from hemline.workspace import materialize
 
-# Larger blocks mean fewer copies in the shuffle. The largest holds 64 MB of vectors.
-MIN_BLOCK_ROWS = 2_048
-MAX_BLOCK_ROWS = 16_384
+# A task keeps one block of candidates in memory: at most 200 MB at 512 components.
+MAX_BLOCK_ROWS = 32_768
+# The pairs in one tile: enough to be worth a task, yet no more than a minute or two of work to lose.
+MIN_TILE_PAIRS = 8_000_000
+MAX_TILE_PAIRS = 4_000_000_000
 
-_MAX_TILES = 2**31 - 1
+_MIN_TILES, _MAX_TILES = 2, 2**31 - 1
 _MAX_TASKS = 100_000
 
 
@@ -58,14 +61,26 @@ class Search(Protocol):
 
 def with_vectors(products: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """``products``, stored, with ``image_embedding`` parsed into ``vector`` (null if unusable)."""
-    vector = parse_embedding(F.col("image_embedding"), size)
-    identified = products.where(F.col("id").isNotNull())
-    return materialize(identified.withColumn("vector", vector).drop("image_embedding"))
+    parsed = (
+        products.where(F.col("id").isNotNull())
+        .withColumn("vector", parse_embedding(F.col("image_embedding"), size))
+        .withMetadata("vector", {"size": size})
+    )
+    return materialize(parsed.drop("image_embedding"))
+
+
+def _tile_pairs(all_pairs: int, cores: int) -> int:
+    """A tile size that gives every core work, as far as there is enough of it to share."""
+    tiles = max(_MIN_TILES, min(cores, all_pairs // MIN_TILE_PAIRS))
+    return min(MAX_TILE_PAIRS, all_pairs // tiles + 1)
 
 
-def _block_rows(pairs: int, cores: int) -> int:
-    """The largest block size that still gives every core a tile."""
-    return min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, math.isqrt(pairs // cores)))
+def _grid(n_queries: int, n_candidates: int, tile_pairs: int) -> tuple[int, int]:
+    """The numbers of query blocks and candidate blocks; each side is copied once per other block."""
+    tiles = max(1, math.ceil(n_queries * n_candidates / tile_pairs))
+    fewest_copies = min(tiles, math.isqrt(tiles * n_candidates // max(1, n_queries)))
+    width = max(1, fewest_copies, math.ceil(n_candidates / MAX_BLOCK_ROWS))
+    return math.ceil(tiles / width), width
 
 
 def search_cells(
@@ -83,8 +98,8 @@ def search_cells(
     if k < 1:
         raise ValueError(f"The number of neighbours must be positive, not {k}")
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    block_rows = _block_rows(sum(n * m for n, m in sizes), cores)
-    grids = [[max(1, math.ceil(rows / block_rows)) for rows in size] for size in sizes]
+    tile_pairs = _tile_pairs(sum(n * m for n, m in sizes), cores)
+    grids = [_grid(n_queries, n_candidates, tile_pairs) for n_queries, n_candidates in sizes]
     *starts, n_tiles = accumulate((height * width for height, width in grids), initial=0)
     if n_tiles > _MAX_TILES:
         raise ValueError("Too many pairs to compare; use approximate_neighbors")
@@ -103,11 +118,12 @@ def search_cells(
         corpus.select(F.explode(column).alias("tile"), F.lit(False).alias("asks"), *shared, "demand"),
         allowMissingColumns=True,
     )
-    allows = eligible.allows
+    size = corpus.schema["vector"].metadata.get("size", EMBEDDING_SIZE)
+    search = partial(search_tiles, size=size, k=k, allows=eligible.allows)
     candidates = (
         members.repartitionById(min(n_tiles, _MAX_TASKS), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: best_in_tile(tile, k, allows), from_arrow_schema(CANDIDATES))
+        .sortWithinPartitions("tile", "asks")
+        .mapInArrow(search, from_arrow_schema(CANDIDATES))
     )
     order = [F.rint(F.col("similarity") * 10.0**TIE_DECIMALS).desc(), "neighbor_id"]
     return top_per_key(candidates, ["id"], order, k, "neighbor_rank").select(

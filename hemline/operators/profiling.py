@@ -1,14 +1,14 @@
-"""Profiles of a table's columns, each from a single scan, and checks of the weekly history."""
+"""Profiles of a table's columns, each reading every column once, and checks of the weekly history."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FractionalType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from hemline.functions.calendar import week_key
-from hemline.functions.hashing import text_identity
 from hemline.operators.levels import level_counts
 from hemline.operators.quantiles import QUARTILES, describe_columns
 from hemline.schema import ATTRIBUTES
@@ -82,35 +82,21 @@ def _for_every_column(measured: DataFrame, columns: Sequence[str], count: str) -
     return names.join(measured, "column_name", "left").fillna({count: 0})
 
 
-def _comparable(name: str, data_type: DataType) -> tuple[str, Column]:
-    """A column as a long, double or short string that is equal exactly where the column is."""
-    value = F.col(name)
-    if isinstance(data_type, FractionalType):
-        return "double", value + 0.0
-    if isinstance(data_type, (NumericType, BooleanType)):
-        return "long", value.cast("long")
-    return "string", text_identity(value.cast("string"))
-
-
 def cardinality(table: DataFrame) -> DataFrame:
     """The exact number of distinct non-null values in each column.
 
-    Cells are stacked into narrow rows. One ``count_distinct`` per column would instead widen every
-    cell to a row with a slot for each column.
+    The cells of each type are stacked into rows of two columns. One ``count_distinct`` per column
+    would instead widen every cell to a row with a slot for each column.
     """
-
-    def cell(name: str) -> Column:
-        own_slot, value = _comparable(name, table.schema[name].dataType)
-        slots = (
-            (value if slot == own_slot else F.lit(None)).cast(slot).alias(slot)
-            for slot in ("long", "double", "string")
-        )
-        return F.struct(F.when(F.col(name).isNotNull(), name).alias("column_name"), *slots)
-
+    by_type: dict[str, list[str]] = {}
+    for name, kind in table.dtypes:
+        by_type.setdefault(kind, []).append(name)
+    distinct_cells = (
+        table.unpivot([], names, "column_name", "value").dropna().distinct().select("column_name")
+        for names in by_type.values()
+    )
     counts = (
-        table.select(F.inline(F.array(*map(cell, table.columns))))
-        .where(F.col("column_name").isNotNull())
-        .distinct()
+        reduce(DataFrame.union, distinct_cells)
         .groupBy("column_name")
         .agg(F.count("*").alias("n_distinct"))
     )
@@ -189,29 +175,18 @@ def histogram(
 
 def audit_history(panel: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Per product, the departures from one row per week, usable demand and fixed attributes."""
-    rows = panel.where(F.col("id").isNotNull()).select(
-        "id",
-        "weekly_demand",
-        week_key(F.col("year"), F.col("num_week_iso")).alias("week"),
-        *(_comparable(name, panel.schema[name].dataType)[1].alias(name) for name in attributes),
-    )
-    changing = (F.when(F.min(name) != F.max(name), name) for name in sorted(attributes))
-    checks = rows.groupBy("id").agg(
+    rows = panel.where(F.col("id").isNotNull())
+    week, demand = week_key(F.col("year"), F.col("num_week_iso")), F.col("weekly_demand")
+    bookings = rows.groupBy("id").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("week").isNull()).alias("n_undated"),
-        F.count_if(F.col("weekly_demand").isNull()).alias("n_null_demand"),
-        F.count_if(F.col("weekly_demand") < 0).alias("n_negative_demand"),
-        F.array_compact(F.array(*changing)).alias("changing_attributes"),
-    )
-    # Counted apart, or the attributes above would be shuffled once per week instead of per product.
-    weeks = rows.groupBy("id").agg(F.count_distinct("week").alias("n_weeks"))
-    return checks.join(weeks, "id").select(
-        "id",
-        "n_rows",
-        "n_undated",
-        "n_weeks",
-        (F.col("n_rows") - F.col("n_undated") - F.col("n_weeks")).alias("n_surplus"),
-        "n_null_demand",
-        "n_negative_demand",
-        "changing_attributes",
+        F.count_if(week.isNull()).alias("n_undated"),
+        F.count_distinct(week).alias("n_weeks"),
+        (F.count(week) - F.count_distinct(week)).alias("n_surplus"),
+        F.count_if(demand.isNull()).alias("n_null_demand"),
+        F.count_if(demand < 0).alias("n_negative_demand"),
     )
+    # Comparing text needs a sort; dropping repeats first, by hashing, leaves it few rows.
+    variants = rows.select("id", *attributes).distinct()
+    changing = F.array(*(F.when(F.min(name) != F.max(name), name) for name in sorted(attributes)))
+    changes = variants.groupBy("id").agg(F.array_compact(changing).alias("changing_attributes"))
+    return bookings.join(changes, "id")

@@ -58,9 +58,3 @@ def top_per_key(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
-
-
-def top_n(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows of a table, numbered from 1 in the column ``rank``."""
-    first = rows.orderBy(*order).limit(n)
-    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))

@@ -69,10 +69,10 @@ UNSEEN_LEVELS_REPORT = WITH_PRODUCTS + union(
 _MEAN_DEMAND = "count(weekly_demand) AS n_values, avg(weekly_demand) AS mean_demand"
 
 _WITH_DATES = f"""{WITH_PRODUCTS}, dated AS (
-    SELECT *, new_year + ((7 - isodow(new_year)) + 1 + 7 * (num_week_iso - 1))::INT AS week_date,
-        new_year + (4 - isodow(new_year + 3) + 7 * (num_week_iso - 1))::INT AS iso_week_date
-    FROM (SELECT *, CASE WHEN year BETWEEN 1 AND 9999 AND num_week_iso BETWEEN -99 AND 99
-        THEN make_date(year, 1, 1) END AS new_year FROM panel)
+    SELECT *, new_year + (8 - isodow(new_year) + days)::INT AS week_date,
+        new_year + (4 - isodow(new_year + 3) + days)::INT AS iso_week_date
+    FROM (SELECT *, CASE WHEN year BETWEEN 1 AND 9999 THEN make_date(year, 1, 1) END AS new_year,
+        CASE WHEN num_week_iso BETWEEN -99 AND 99 THEN 7 * (num_week_iso - 1) END AS days FROM panel)
     WHERE year(week_date) = year
 )"""
 

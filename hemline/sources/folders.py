@@ -6,6 +6,7 @@ a new version beside them. This needs a file system that renames directories ato
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 
 _VERSION = re.compile(r"v\d{6}")
 
+log = logging.getLogger(__name__)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,7 +68,7 @@ def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a file made by ``write_json``."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{path} does not exist")
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -78,7 +81,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes ``path`` if the block completes."""
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} already exists, and published results are never replaced")
     parent = file_system.makeQualified(target).getParent().toString()
     staging_path = f"{parent}/_staging-{uuid.uuid4().hex}"
     _, staging = _resolve(spark, staging_path)
@@ -88,6 +91,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
             raise FileExistsError(f"Another run published {path} first")
         if not file_system.rename(staging, target):
             raise OSError(f"Could not rename {staging_path} to {path}")
+        log.info("Published %s", path)
     finally:
         file_system.delete(staging, True)
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hemline import schema
@@ -53,14 +54,18 @@ def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "new_products")
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, columns: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def file_stream(
+    spark: SparkSession, columns: StructType | str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that takes each file of a folder once, whatever its date."""
+    # A file that is moved in keeps its old date, and by default would be ignored after a week.
+    reader = spark.readStream.schema(columns).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_folder(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, as a stream."""
-    reader = spark.readStream.schema(columns)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_finite_numbers(reader.parquet(folder))
+    return with_finite_numbers(file_stream(spark, columns).parquet(folder))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

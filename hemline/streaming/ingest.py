@@ -1,64 +1,18 @@
-"""Loading history exports as they land, each file once."""
-
-import re
+"""Loading a stream of export lines, and reading what continuous loading has published."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.schema import HISTORY_EXPORT
-from hemline.sources.exports import DECIMAL_COMMA, Dialect, read_lines
+from hemline.sources.exports import DECIMAL_COMMA, Dialect
 from hemline.sources.ingest import Load, load_lines
 from hemline.streaming.sinks import read_appended, start_publishing
 
-FILES_PER_BATCH = 1_000
-
-# Each batch numbers its rows in a range of its own, so that row ids rise in order of arrival.
-_ROW_IDS_PER_BATCH = 2**40
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-
-
-def _literal_path(path: str) -> str:
-    """``path`` with the characters escaped that a reader would take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def start_folder_ingest(
-    spark: SparkSession,
-    export_dir: str,
-    output_dir: str,
-    *,
-    every: str | None = None,
-    dialect: Dialect = DECIMAL_COMMA,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> StreamingQuery:
-    """Load the history exports that land in a folder, setting unreadable lines aside.
-
-    The stream carries only file names. Their content is read as a batch, so that a large file is
-    split across tasks and still matched with its header.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # A file that is moved in keeps its old date, and by default would be ignored after a week.
-        .option("maxFileAge", "36500d")
-        .load(export_dir)
-        .select("path")
-    )
-
-    def publish(batch: DataFrame, number: int, path: str) -> None:
-        lines = read_lines(batch.sparkSession, [_literal_path(row.path) for row in batch.collect()])
-        line_id = F.col("line_id") + number * _ROW_IDS_PER_BATCH
-        load_lines(lines.withColumn("line_id", line_id), HISTORY_EXPORT, dialect, path)
-
-    return start_publishing(files, output_dir, publish, every)
-
 
 def start_line_ingest(
     lines: DataFrame, folder: str, every: str | None = None, dialect: Dialect = DECIMAL_COMMA
 ) -> StreamingQuery:
-    """Load a stream of export lines in which each file arrives whole, within one micro-batch."""
+    """Load a stream of history lines in which each file arrives whole, within one micro-batch."""
 
     def publish(batch: DataFrame, _number: int, path: str) -> None:
         load_lines(batch, HISTORY_EXPORT, dialect, path)
@@ -67,5 +21,5 @@ def start_line_ingest(
 
 
 def read_ingested(spark: SparkSession, folder: str) -> Load:
-    """All rows that either ingest has accepted so far, and all lines that it has rejected."""
+    """All that ``start_line_ingest`` or ``follow_exports`` has accepted and rejected so far."""
     return Load(read_appended(spark, folder, "accepted"), read_appended(spark, folder, "rejected"))

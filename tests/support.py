@@ -5,12 +5,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hemline.schema import EMBEDDING_SIZE, TABLES
+from hemline.queries.preparation_sql import CLEAN_PANEL_EXPORT
+from hemline.queries.shared_sql import each, split_hash
+from hemline.schema import EMBEDDING_SIZE, PHASE_DATES, TABLES
 from hemline.sources.tables import with_finite_numbers
 
 
@@ -93,3 +96,14 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
         element_types = [getattr(f.type, "value_type", f.type) for f in (ours, theirs)]
         assert element_types[0] == element_types[1], f"{ours} is not {theirs}"
     assert_rows(frame, (row.values() for row in expected.to_pylist()))
+
+
+def complete_weeks(data_dir: str, predictors: Sequence[str]) -> pd.DataFrame:
+    """The cleaned history rows that have demand and all ``predictors``, worked out in SQL."""
+    days = each("@ - DATE '1970-01-01' AS @", PHASE_DATES)
+    statement = f"""
+    SELECT row_id, {split_hash("row_id", 1234)} % 5 AS fold, weekly_demand AS actual,
+        {each("@", predictors)}
+    FROM (SELECT * REPLACE ({days}, extended_sizes::INT AS extended_sizes) FROM ({CLEAN_PANEL_EXPORT}))
+    WHERE {each("@ IS NOT NULL", ["weekly_demand", *predictors], " AND ")}"""
+    return run_sql(statement, data_dir).to_pandas()
