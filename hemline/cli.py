@@ -9,7 +9,15 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hemline.jobs import backtests, exploration, planning, preparation, product_store, weekly_models
+from hemline.jobs import (
+    backtests,
+    exploration,
+    model_inputs,
+    planning,
+    preparation,
+    product_store,
+    weekly_models,
+)
 from hemline.models.boosting import BoostingParams
 from hemline.models.forecaster import NotTrainedError
 from hemline.neighbors.approximate import approximate_neighbors
@@ -26,7 +34,10 @@ COMMANDS: dict[str, Callable] = {
     "clean-history": preparation.export_clean_history,
     "clean-catalogue": preparation.export_clean_catalogue,
     "prune-sparse": preparation.prune_sparse_attributes,
-    "wide-design": preparation.export_wide_design,
+    "split": preparation.split_history,
+    "features": model_inputs.export_features,
+    "indicators": model_inputs.export_indicators,
+    "wide-design": model_inputs.export_wide_design,
     "backtest": backtests.backtest_demand_model,
     "backtest-photos": backtests.backtest_photo_forecast,
     "backtest-absolute": backtests.backtest_absolute_loss,
@@ -34,6 +45,7 @@ COMMANDS: dict[str, Callable] = {
     "plan": planning.plan_production,
     "plan-with-model": planning.plan_with_saved_model,
     "plan-from-photos": planning.plan_from_photos,
+    "plan-from-folds": planning.plan_from_fold_log,
     "blend": planning.blend_saved_plans,
     "weekly-linear": weekly_models.cross_validate_linear,
     "weekly-tree": weekly_models.select_tree,

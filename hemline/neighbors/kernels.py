@@ -76,6 +76,9 @@ class _Block:
         """The best eligible candidates of each query."""
         units = unit_rows(queries["vector"], self.units.shape[1])
         rough = units.astype(np.float32) @ self.rough_units.T
+        # A query without a photo ties with every candidate, which leaves the choice to their ids.
+        is_blank = ~units.any(axis=1)
+        rough[is_blank] = -self.tie_break
         if self.allows is not None:
             rough[~self.allows(self.groups, queries["group"].to_numpy()[:, None])] = -np.inf
         shortlist = _largest(rough, self.k + _SPARE_CANDIDATES)
@@ -83,7 +86,7 @@ class _Block:
         exact = np.array([self.units[own] @ unit for own, unit in zip(shortlist, units)])
         similarity, found = self._top(np.where(np.isinf(listed), -np.inf, exact), shortlist)
 
-        unsure = similarity.min(axis=1) < listed.min(axis=1) + self.rough_error
+        unsure = ~is_blank & (similarity.min(axis=1) < listed.min(axis=1) + self.rough_error)
         if unsure.any():
             exact = np.where(np.isinf(rough[unsure]), -np.inf, units[unsure] @ self.units.T)
             similarity[unsure], found[unsure] = self._top(exact, np.arange(len(self.ids))[None])

@@ -69,6 +69,20 @@ def with_vectors(products: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     return materialize(parsed.drop("image_embedding"))
 
 
+def without_surplus_copies(corpus: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
+    """``corpus``, stored, less the copies of a photo that can never be chosen.
+
+    Ties go to the lower id, so only a photo's first k eligible products can be anyone's neighbours,
+    or k + 1 where one may be the query. However many products share a placeholder photo or have
+    none, they are never all compared with each other.
+    """
+    group = [] if eligible.column == "id" else [eligible.column]
+    # The hash leads the key only because it sorts much faster than the vector.
+    hashed = corpus.withColumn("_hash", F.xxhash64("vector"))
+    first = top_per_key(hashed, ["_hash", "vector", *group], ["id"], k + 1, "_copy")
+    return materialize(first.drop("_hash", "_copy"))
+
+
 def _tile_pairs(all_pairs: int, cores: int) -> int:
     """A tile size that gives every core work, as far as there is enough of it to share."""
     tiles = max(_MIN_TILES, min(cores, all_pairs // MIN_TILE_PAIRS))
@@ -138,9 +152,10 @@ def exact_neighbors(
 
     A product without a usable vector has similarity 0 to all others. Ties go to the lower id.
     """
-    n_queries = queries.count()
-    sizes = [(n_queries, n_queries if corpus is queries else corpus.count())]
-    one_cell = {"cell": F.lit(0)}
-    return search_cells(
-        queries.withColumns(one_cell), corpus.withColumns(one_cell), sizes, k, eligible
-    )
+    n_candidates = corpus.count()
+    n_queries = n_candidates if queries is corpus else queries.count()
+    if n_candidates > MAX_BLOCK_ROWS:
+        corpus = without_surplus_copies(corpus, k, eligible)
+        n_candidates = corpus.count()
+    queries, corpus = (side.withColumn("cell", F.lit(0)) for side in (queries, corpus))
+    return search_cells(queries, corpus, [(n_queries, n_candidates)], k, eligible)

@@ -14,7 +14,7 @@ from hemline.functions.vectors import (
     or_zeros,
     parse_embedding,
 )
-from hemline.jobs.preparation import export_wide_design
+from hemline.jobs.model_inputs import export_wide_design
 from hemline.models.features import FeatureModel, gather_embedding, indicator_table
 from hemline.models.forecaster import catalogue_products, history_products
 from hemline.operators import encoders

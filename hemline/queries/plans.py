@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.jobs.planning import publish_blend
-from hemline.plans.blend import average_folds, blend, key_check, latest_plan_names
-from hemline.plans.files import write_plans_by
+from hemline.jobs.planning import plan_from_fold_log, publish_blend
+from hemline.plans.blend import blend, key_check, latest_plan_names
 from hemline.plans.summary import preview, summarize_plans, totals_by_category
-from hemline.sources.tables import new_products, read_table
+from hemline.sources.tables import new_products, read_table, table_path
 from hemline.workspace import materialize, scratch_path
 
 
@@ -18,9 +17,8 @@ def _latest_plans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
 
 def fold_average_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one whole-unit plan per model, from the logged outputs of its folds."""
-    plans = materialize(average_folds(read_table(spark, data_dir, "fold_forecasts")))
-    write_plans_by(plans, "model_name", scratch_path(spark, "plans"))
-    return plans
+    log_path = table_path(data_dir, "fold_forecasts")
+    return plan_from_fold_log(spark, log_path, scratch_path(spark, "plans"))
 
 
 def blend_plans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product table after merging the history into it, one booking year at a time."""
     panel, table_dir = weekly_panel(spark, data_dir), scratch_path(spark, "product-table")
-    booked = F.year("loaded_at")
-    years = sorted(year for (year,) in panel.select(booked).distinct().collect())
+    years = sorted(year for (year,) in panel.select(F.year("loaded_at")).distinct().collect())
     for year in years:
-        apply_load(panel.where(booked == year), str(year), table_dir)
+        # A range on the stored column, unlike its year, is a filter that reaches the scan.
+        in_year = F.col("loaded_at").between(f"{year:04d}-01-01", f"{year:04d}-12-31 23:59:59.999999")
+        apply_load(panel.where(in_year), str(year), table_dir)
     return read_product_table(spark, table_dir) if years else product_table(panel)
 
 

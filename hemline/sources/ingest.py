@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hemline.operators.ranking import top_per_key
 from hemline.schema import CATALOGUE_EXPORT, HISTORY_EXPORT
 from hemline.sources.exports import ACCEPTED, NO_ID, SKIPPED, Dialect, judge_lines, read_lines
-from hemline.sources.folders import holds_parquet, publishing
-from hemline.sources.tables import with_finite_numbers
+from hemline.sources.folders import exists, holds_parquet
+from hemline.sources.tables import publish_tables, with_finite_numbers
 from hemline.workspace import scratch_path
 
 # Beyond this share of unreadable lines, the export is taken to be in another dialect.
 MAX_REJECTED_SHARE = 0.25
 
-REJECTED_COLUMNS = "file_name string, line_no long, reason string, line_text string"
-
 log = logging.getLogger(__name__)
 
 
@@ -29,11 +28,6 @@ class Load(NamedTuple):
     rejected: DataFrame
 
 
-def accepted_columns(columns: StructType) -> StructType:
-    """The schema of a typed table: each row's position and file, then the declared columns."""
-    return StructType([*StructType.fromDDL("row_id long, file_name string"), *columns])
-
-
 def load_lines(
     lines: DataFrame,
     columns: StructType,
@@ -60,22 +54,20 @@ def load_lines(
         "file_name", "line_no", verdict.alias("reason"), "line_text"
     )
     try:
-        with publishing(spark, path) as staging:
-            accepted.write.parquet(f"{staging}/accepted")
-            rejected.write.parquet(f"{staging}/rejected")
+        return Load(**publish_tables(spark, path, {"accepted": accepted, "rejected": rejected}))
     finally:
         judged.unpersist()
-    return Load(
-        spark.read.schema(accepted_columns(columns)).parquet(f"{path}/accepted"),
-        spark.read.schema(REJECTED_COLUMNS).parquet(f"{path}/rejected"),
-    )
 
 
-def _read_input(spark: SparkSession, path: str, columns: StructType, dialect: Dialect) -> DataFrame:
+def _read_input(
+    spark: SparkSession, path: str, columns: StructType, dialect: Dialect, keep: Sequence[str]
+) -> DataFrame:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
     if holds_parquet(spark, path):
-        return with_finite_numbers(spark.read.parquet(path))
+        return with_finite_numbers(spark.read.parquet(path)).drop("file_name")
     typed_path = scratch_path(spark, "input")
-    load = load_lines(read_lines(spark, path), columns, dialect, typed_path, (ACCEPTED, NO_ID))
+    load = load_lines(read_lines(spark, path), columns, dialect, typed_path, keep)
     if n_rejected := load.rejected.count():
         problem = f"{n_rejected} lines of {path} are unreadable; see {typed_path}/rejected"
         if n_rejected > MAX_REJECTED_SHARE * (n_rejected + load.accepted.count()):
@@ -91,9 +83,12 @@ def read_history(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     without an id are kept. Unreadable lines are set aside with a warning, or fail the read if they
     are too many to be accidents.
     """
-    return _read_input(spark, path, HISTORY_EXPORT, dialect)
+    return _read_input(spark, path, HISTORY_EXPORT, dialect, keep=(ACCEPTED, NO_ID))
 
 
 def read_catalogue(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """The catalogue, read as ``read_history`` reads the history."""
-    return _read_input(spark, path, CATALOGUE_EXPORT, dialect).drop("row_id")
+    """The catalogue, read like the history. Where exports repeat a product, its first line counts."""
+    rows = _read_input(spark, path, CATALOGUE_EXPORT, dialect, keep=(ACCEPTED,))
+    if "row_id" not in rows.columns:
+        return rows
+    return top_per_key(rows, ["id"], ["row_id"], 1, "_copy").drop("row_id", "_copy")

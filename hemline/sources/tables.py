@@ -1,6 +1,6 @@
 """Parquet tables, as batches or streams, with NaN and infinite numbers read as missing."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from hemline import schema
 from hemline.functions.numbers import finite
+from hemline.sources.folders import publishing
+from hemline.workspace import map_concurrently
 
 
 def with_finite_numbers(table: DataFrame) -> DataFrame:
@@ -74,6 +76,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_folder(spark, table_path(data_dir, f"{{{name}}}"), schema.TABLES[name])
 
 
+def publish_tables(
+    spark: SparkSession, path: str, tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Write ``tables`` side by side under a new ``path``, all or none, and return them as stored."""
+    with publishing(spark, path) as staging:
+        map_concurrently(spark, lambda name: tables[name].write.parquet(f"{staging}/{name}"), tables)
+    return {name: spark.read.schema(tables[name].schema).parquet(f"{path}/{name}") for name in tables}
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Model-sized rows as a DataFrame. Built through Arrow, it is read without Python workers."""
     columns = StructType.fromDDL(ddl)

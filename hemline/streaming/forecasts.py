@@ -16,11 +16,13 @@ def start_photo_forecasts(
 ) -> StreamingQuery:
     """Append each arriving product's photo forecast to a table that ``read_appended`` reads.
 
-    The history is rolled up and its photos are parsed once, when the query starts.
+    A product that is sent again keeps its first forecast. The history is rolled up and its photos
+    are parsed once, when the query starts.
     """
     past = past_photos(panel)
 
     def publish(products: DataFrame, _number: int, path: str) -> None:
         publish_parquet(photo_plan(new_photos(products), past, k), path)
 
-    return start_publishing(arrivals.select("id", "image_embedding"), folder, publish, every)
+    first_arrivals = arrivals.select("id", "image_embedding").dropDuplicates(["id"])
+    return start_publishing(first_arrivals, folder, publish, every)

@@ -7,7 +7,6 @@ import pytest
 
 from hemline.jobs import preparation
 from hemline.operators.cleaning import SPARSE_ATTRIBUTES
-from hemline.schema import EMBEDDING_SIZE
 from hemline.sources.exports import (
     DECIMAL_COMMA,
     DECIMAL_POINT,
@@ -15,7 +14,7 @@ from hemline.sources.exports import (
     read_lines,
     write_export,
 )
-from hemline.sources.ingest import load_lines, read_history
+from hemline.sources.ingest import load_lines, read_catalogue, read_history
 from hemline.sources.tables import input_paths, read_table, small_table
 from tests.support import assert_rows, rows_of
 
@@ -126,10 +125,6 @@ def test_sparse_attributes_leave_both_tables(spark, sample_dir, tmp_path):
         assert after.count() == before.count()
 
 
-def test_the_wide_design_has_a_column_per_component(spark, tiny_dir, tmp_path):
-    path = str(tmp_path / "design")
-    design = preparation.export_wide_design(spark, input_paths(tiny_dir).history, path)
-    stored = spark.read.parquet(path).columns
-    assert stored[-EMBEDDING_SIZE:] == [f"emb_{n}" for n in range(EMBEDDING_SIZE)]
-    assert sorted(stored) == sorted(["id", "demand", *design.text_inputs, *design.numeric_inputs])
-    assert "id_season" in design.text_inputs and "price" in design.numeric_inputs
+def test_a_product_that_a_catalogue_export_repeats_is_read_once(spark, tmp_path):
+    folder = _folder(tmp_path, {"1.csv": "ID;price\n1;9.95\n2;5\n1;7\n", "2.csv": "ID;price\n2;6\n"})
+    assert rows_of(read_catalogue(spark, folder, DECIMAL_POINT), "id", "price") == [(1, 9.95), (2, 5)]

@@ -86,8 +86,9 @@ def test_a_forecast_logged_again_after_a_restart_counts_once(
 def test_each_new_product_is_forecast_once(spark, awkward_dir, inbox, output, instalments):
     history = input_paths(awkward_dir).history
     for _ in instalments("new_products", 2):
-        for _restart in range(2):
-            folders.follow_catalogue(spark, str(inbox), history, output).awaitTermination()
+        folders.follow_catalogue(spark, str(inbox), history, output).awaitTermination()
+    (inbox / "sent again.parquet").write_bytes((inbox / "0.parquet").read_bytes())
+    folders.follow_catalogue(spark, str(inbox), history, output).awaitTermination()
     forecasts = read_appended(spark, output)
     assert_matches_sql(forecasts, streams_sql.STREAM_NEW_PRODUCT_FORECASTS, awkward_dir)
 
