@@ -20,16 +20,16 @@ def _by_product(panel: DataFrame, *aggregates: Column) -> DataFrame:
     return panel.where(F.col("id").isNotNull()).groupBy("id").agg(*aggregates)
 
 
-def _row_with_value(name: str) -> Column:
-    return F.when(F.col(name).isNotNull(), F.col("row_id"))
+def _source_row(name: str) -> str:
+    return f"{name}_row_id"
 
 
 def _first_value(name: str) -> Column:
-    return F.min_by(name, _row_with_value(name)).alias(name)
+    return F.expr(f"min_by(`{name}`, row_id) FILTER (WHERE `{name}` IS NOT NULL) AS `{name}`")
 
 
-def _source_row(name: str) -> str:
-    return f"{name}_row_id"
+def _first_row_with_value(name: str) -> Column:
+    return F.expr(f"min(row_id) FILTER (WHERE `{name}` IS NOT NULL) AS `{_source_row(name)}`")
 
 
 def past_products(panel: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -55,7 +55,7 @@ def partial_rollup(panel: DataFrame) -> DataFrame:
         total("weekly_demand").alias("demand_total"),
         total("weekly_sales").alias("weekly_sales"),
         *map(_first_value, _FIRST_VALUE_COLUMNS),
-        *(F.min(_row_with_value(name)).alias(_source_row(name)) for name in _FIRST_VALUE_COLUMNS),
+        *map(_first_row_with_value, _FIRST_VALUE_COLUMNS),
     )
 
 

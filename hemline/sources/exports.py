@@ -140,15 +140,13 @@ def _file_layouts(lines: DataFrame, columns: StructType, dialect: Dialect) -> Lo
         .agg(_without_byte_order_mark(F.min_by("line_text", "line_id")).alias("header"))
     )
     names = F.transform("values", lambda name: F.lower(name))
-    places = F.transform(
-        F.lit([name.lower() for name in columns.names]),
-        lambda name: F.array_position("names", name).cast("int") - 1,
-    )
+    places = F.array(*(F.array_position("names", name.lower()) - 1 for name in columns.names))
     layouts = (
         _with_values(headers, "header", dialect)
         .where(F.col("values").isNotNull())
         .withColumn("names", names)
-        .select("file_name", "header", F.size("names").alias("width"), places.alias("places"))
+        .withColumns({"width": F.size("names"), "places": places.cast("array<int>")})
+        .select("file_name", "header", "width", "places")
     )
     return Lookup.of(layouts, "file_name")
 
