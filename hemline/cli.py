@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -150,5 +151,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session(arguments.master) as spark:
         try:
             run(spark, arguments)
-        except (OSError, ValueError, NotTrainedError) as problem:
+        except (OSError, ValueError, NotTrainedError, AnalysisException) as problem:
             parser.exit(1, f"hemline: {problem}\n")

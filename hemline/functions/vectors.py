@@ -40,11 +40,15 @@ def or_zeros(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
     return F.coalesce(vector, F.array_repeat(F.lit(0.0), size))
 
 
-def largest_magnitude(vector: Column) -> Column:
-    """The greatest absolute component, which is 0 only for a vector without a direction."""
+def _largest_magnitude(vector: Column) -> Column:
     return F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
 
 
+def has_direction(vector: Column) -> Column:
+    """False for a vector that is missing or all zeros, and so resembles nothing."""
+    return F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
 def l2_norm(vector: Column) -> Column:
     """Euclidean length, scaled on the way so that squares neither overflow nor vanish."""
 
@@ -52,7 +56,7 @@ def l2_norm(vector: Column) -> Column:
         squares = F.aggregate(vector, F.lit(0.0), lambda sum_, x: sum_ + (x / scale) * (x / scale))
         return F.when(scale == 0, 0.0).otherwise(scale * F.sqrt(squares))
 
-    return _let(largest_magnitude(vector), scaled_by)
+    return _let(_largest_magnitude(vector), scaled_by)
 
 
 def l2_normalize(vector: Column, norm: Column | None = None) -> Column:

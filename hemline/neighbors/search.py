@@ -52,6 +52,7 @@ class Search(Protocol):
 
     Both sides come from ``with_vectors`` and have a unique ``id``; the corpus also has ``demand``.
     The result has ``id``, ``neighbor_rank``, ``neighbor_id``, ``similarity``, ``neighbor_demand``.
+    A product without a usable vector has similarity 0 to all others. Ties go to the lower id.
     """
 
     def __call__(
@@ -132,7 +133,7 @@ def search_cells(
         corpus.select(F.explode(column).alias("tile"), F.lit(False).alias("asks"), *shared, "demand"),
         allowMissingColumns=True,
     )
-    size = corpus.schema["vector"].metadata.get("size", EMBEDDING_SIZE)
+    size = queries.schema["vector"].metadata.get("size", EMBEDDING_SIZE)
     search = partial(search_tiles, size=size, k=k, allows=eligible.allows)
     candidates = (
         members.repartitionById(min(n_tiles, _MAX_TASKS), "tile")
@@ -145,17 +146,17 @@ def search_cells(
     )
 
 
+def search_everywhere(queries: DataFrame, corpus: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
+    """``search_cells`` with a single cell."""
+    sizes = [(queries.count(), corpus.count())]
+    queries, corpus = (side.withColumn("cell", F.lit(0)) for side in (queries, corpus))
+    return search_cells(queries, corpus, sizes, k, eligible)
+
+
 def exact_neighbors(
     queries: DataFrame, corpus: DataFrame, k: int, eligible: Eligibility = ANY_PRODUCT
 ) -> DataFrame:
-    """A ``Search`` that misses nothing.
-
-    A product without a usable vector has similarity 0 to all others. Ties go to the lower id.
-    """
-    n_candidates = corpus.count()
-    n_queries = n_candidates if queries is corpus else queries.count()
-    if n_candidates > MAX_BLOCK_ROWS:
+    """A ``Search`` that misses nothing."""
+    if corpus.count() > MAX_BLOCK_ROWS:
         corpus = without_surplus_copies(corpus, k, eligible)
-        n_candidates = corpus.count()
-    queries, corpus = (side.withColumn("cell", F.lit(0)) for side in (queries, corpus))
-    return search_cells(queries, corpus, [(n_queries, n_candidates)], k, eligible)
+    return search_everywhere(queries, corpus, k, eligible)

@@ -35,8 +35,8 @@ def _level_key(column_name: Column, level: Column) -> Column:
 class LevelTable:
     """One fitted ``value`` for each ``column_name`` and ``level``.
 
-    Free-text attributes can have any number of levels, so the table stays distributed. All columns
-    look up the same table, which Spark then broadcasts or shuffles only once.
+    Free-text attributes can have any number of levels, so the table stays distributed. While it is
+    small, all columns share one broadcast of it. Otherwise only the large columns cost a shuffle.
     """
 
     lookup: Lookup
@@ -53,11 +53,16 @@ class LevelTable:
         """The rows that the table was made of."""
         return self.lookup.table.select("_entry.*")
 
+    def _lookup_for(self, column: str) -> Lookup:
+        if self.lookup.is_small:
+            return self.lookup
+        return Lookup.of(self.lookup.table.where(F.col("_entry.column_name") == column), "_key")
+
     def attach(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Add ``outputs[column]`` for each column: its level's value; null if null or unseen."""
         whole_row = F.struct(*rows.columns)
         for column, output in outputs.items():
             keyed = rows.withColumn("_key", _level_key(F.lit(column), F.col(column)))
-            matched = self.lookup.attach(keyed, spread_by=whole_row)
+            matched = self._lookup_for(column).attach(keyed, spread_by=whole_row)
             rows = matched.withColumn(output, F.col("_entry.value")).drop("_key", "_entry")
         return rows

@@ -17,6 +17,7 @@ from hemline.functions.vectors import (
 from hemline.jobs.model_inputs import export_wide_design
 from hemline.models.features import FeatureModel, gather_embedding, indicator_table
 from hemline.models.forecaster import catalogue_products, history_products
+from hemline.neighbors.approximate import approximate_neighbors
 from hemline.operators import encoders
 from hemline.operators.cleaning import with_phase_dates
 from hemline.operators.encoders import LABEL_ENCODED, TARGET_ENCODED
@@ -142,6 +143,13 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def approx_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``training_features`` from the approximate search, for histories too large for the exact one."""
+    products = history_products(weekly_panel(spark, data_dir))
+    _, table = FeatureModel.fit_transform(products, search=approximate_neighbors)
+    return table
+
+
 def catalogue_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand model's inputs for new products, from what was fitted on the history."""
     features = FeatureModel.fit(history_products(weekly_panel(spark, data_dir)))

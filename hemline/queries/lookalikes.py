@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.hashing import fold_of
-from hemline.functions.vectors import cosine_similarity, parse_embedding
+from hemline.functions.vectors import cosine_similarity, has_direction, parse_embedding
 from hemline.jobs.backtests import backtest_photo_forecast
 from hemline.jobs.planning import plan_from_photos
 from hemline.neighbors.approximate import approximate_neighbors
@@ -27,6 +27,10 @@ def _new_and_past(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return new_photos(new_products(spark, data_dir)), past_photos(weekly_panel(spark, data_dir))
 
 
+def _with_photo(products: DataFrame) -> DataFrame:
+    return products.where(has_direction(F.col("vector")))
+
+
 def similar_past_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every past product, the 20 other past products with the most similar photos."""
     past = past_photos(weekly_panel(spark, data_dir))
@@ -39,16 +43,16 @@ def new_product_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of ``similar_past_products``, for histories too large to compare every pair."""
-    past = past_photos(weekly_panel(spark, data_dir))
+    """Nearly all of ``similar_past_products`` among usable photos, without comparing every pair."""
+    past = _with_photo(past_photos(weekly_panel(spark, data_dir)))
     neighbors = approximate_neighbors(past, past, FEATURE_NEIGHBORS, OTHER_PRODUCTS)
     return neighbors.drop("neighbor_demand")
 
 
 def approx_new_product_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of ``new_product_neighbors``, for histories too large to compare every pair."""
-    neighbors = approximate_neighbors(*_new_and_past(spark, data_dir), FEATURE_NEIGHBORS)
-    return neighbors.drop("neighbor_demand")
+    """Nearly all of ``new_product_neighbors`` among usable photos, without comparing every pair."""
+    new, past = map(_with_photo, _new_and_past(spark, data_dir))
+    return approximate_neighbors(new, past, FEATURE_NEIGHBORS).drop("neighbor_demand")
 
 
 def past_neighbor_features(spark: SparkSession, data_dir: str) -> DataFrame:

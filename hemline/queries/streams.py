@@ -15,7 +15,9 @@ from hemline.workspace import scratch_path
 def stream_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the rows, files, demand and sales that continuous loading has accepted."""
     folder = scratch_path(spark, "ingest")
-    start_line_ingest(stream_table(spark, data_dir, "panel_csv_lines"), folder).awaitTermination()
+    # An export's lines may lie in any part of the table, so the parts must not arrive separately.
+    lines = stream_table(spark, data_dir, "panel_csv_lines", files_per_batch=None)
+    start_line_ingest(lines, folder).awaitTermination()
     accepted = read_ingested(spark, folder).accepted
     return accepted.groupBy("id").agg(
         F.count("*").alias("n_rows"),

@@ -59,13 +59,21 @@ def load_lines(
         judged.unpersist()
 
 
+def _read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """A stored table in which, as in an export, absent columns are null."""
+    stored = spark.read.parquet(path).drop("file_name")
+    present = {name.lower() for name in stored.columns}
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in columns if f.name not in present}
+    return with_finite_numbers(stored.withColumns(absent))
+
+
 def _read_input(
     spark: SparkSession, path: str, columns: StructType, dialect: Dialect, keep: Sequence[str]
 ) -> DataFrame:
     if not exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
     if holds_parquet(spark, path):
-        return with_finite_numbers(spark.read.parquet(path)).drop("file_name")
+        return _read_parquet(spark, path, columns)
     typed_path = scratch_path(spark, "input")
     load = load_lines(read_lines(spark, path), columns, dialect, typed_path, keep)
     if n_rejected := load.rejected.count():
@@ -83,7 +91,10 @@ def read_history(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     without an id are kept. Unreadable lines are set aside with a warning, or fail the read if they
     are too many to be accidents.
     """
-    return _read_input(spark, path, HISTORY_EXPORT, dialect, keep=(ACCEPTED, NO_ID))
+    rows = _read_input(spark, path, HISTORY_EXPORT, dialect, keep=(ACCEPTED, NO_ID))
+    if "row_id" not in rows.columns:
+        raise ValueError(f"{path} needs a unique row_id, to say which of a product's rows is first")
+    return rows
 
 
 def read_catalogue(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:

@@ -16,6 +16,9 @@ from hemline.functions.numbers import finite
 from hemline.sources.folders import publishing
 from hemline.workspace import map_concurrently
 
+# A backlog is worked off in micro-batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 1_000
+
 
 def with_finite_numbers(table: DataFrame) -> DataFrame:
     """``table`` with NaN and the infinities turned into nulls."""
@@ -57,7 +60,7 @@ def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_stream(
-    spark: SparkSession, columns: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, columns: StructType | str, files_per_batch: int | None
 ) -> DataStreamReader:
     """A reader that takes each file of a folder once, whatever its date."""
     # A file that is moved in keeps its old date, and by default would be ignored after a week.
@@ -65,15 +68,20 @@ def file_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def stream_folder(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, folder: str, columns: StructType, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, as a stream."""
-    return with_finite_numbers(file_stream(spark, columns).parquet(folder))
+    return with_finite_numbers(file_stream(spark, columns, files_per_batch).parquet(folder))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """A declared table as a stream."""
     # A file stream rejects the path of a single file, but takes a pattern that matches it.
-    return stream_folder(spark, table_path(data_dir, f"{{{name}}}"), schema.TABLES[name])
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return stream_folder(spark, pattern, schema.TABLES[name], files_per_batch)
 
 
 def publish_tables(

@@ -13,13 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hemline.schema import HISTORY_EXPORT, NEW_PRODUCTS, PAST_FORECASTS, WEEKLY_PANEL
 from hemline.sources.exports import DECIMAL_COMMA, Dialect, read_lines
 from hemline.sources.ingest import load_lines, read_history
-from hemline.sources.tables import file_stream, stream_folder
+from hemline.sources.tables import FILES_PER_BATCH, file_stream, stream_folder
 from hemline.streaming import aggregates
 from hemline.streaming.forecasts import start_photo_forecasts
 from hemline.streaming.sinks import start_publishing
 
-FILES_PER_BATCH = 1_000
-
 # Each batch numbers its rows in a range of its own, so that row ids rise in order of arrival.
 _ROW_IDS_PER_BATCH = 2**40
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"

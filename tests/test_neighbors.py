@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hemline.functions.vectors import has_direction
 from hemline.models.features import FeatureModel, model_inputs
 from hemline.models.forecaster import history_products
 from hemline.neighbors import approximate, search
@@ -17,7 +18,7 @@ from hemline.neighbors.search import (
     exact_neighbors,
     with_vectors,
 )
-from hemline.queries import lookalikes
+from hemline.queries import features, lookalikes
 from hemline.sources.tables import new_products, small_table, weekly_panel
 from tests.support import assert_rows, rows_of
 
@@ -138,7 +139,7 @@ def cell_sizes(monkeypatch):
 
 
 def test_approximate_search_finds_most_neighbours_from_few_pairs(spark, large_dir, cell_sizes):
-    past = past_photos(weekly_panel(spark, large_dir))
+    past = past_photos(weekly_panel(spark, large_dir)).where(has_direction(F.col("vector")))
     found = approximate_neighbors(past, past, 20, OTHER_PRODUCTS, cell_rows=100)
     assert _recall(found, past, past, 512, 20) >= 0.93
     assert 0 < sum(n * m for n, m in cell_sizes) < past.count() ** 2 / 3
@@ -146,7 +147,7 @@ def test_approximate_search_finds_most_neighbours_from_few_pairs(spark, large_di
 
 def test_approximate_search_keeps_its_recall_on_photos_without_clusters(spark, cell_sizes):
     rng = np.random.default_rng(5)
-    products = _products(spark, [*rng.normal(size=(1000, 24)), *[np.ones(24)] * 500, None], 24)
+    products = _products(spark, [*rng.normal(size=(1000, 24)), *[np.ones(24)] * 500], 24)
     found = approximate_neighbors(products, products, 10, OTHER_PRODUCTS, cell_rows=50)
     assert _recall(found, products, products, 24, 10) >= 0.93
     assert max(candidates for _, candidates in cell_sizes) < 200
@@ -158,3 +159,20 @@ def test_the_approximate_queries_leave_out_unusable_photos(spark, request, folde
     past, new = past_photos(weekly_panel(spark, data_dir)), new_photos(new_products(spark, data_dir))
     assert _recall(lookalikes.approx_similar_products(spark, data_dir), past, past, 512, 20) >= 0.9
     assert _recall(lookalikes.approx_new_product_neighbors(spark, data_dir), new, past, 512, 20) >= 0.9
+
+
+@pytest.mark.parametrize("eligible", [OTHER_PRODUCTS, EARLIER_SEASONS])
+def test_both_searches_agree_on_products_without_a_photo(crowded, eligible):
+    blank = crowded.where(~has_direction(F.col("vector")))
+    expected = rows_of(exact_neighbors(blank, crowded, 5, eligible))
+    found = approximate_neighbors(crowded, crowded, 5, eligible, cell_rows=10)
+    assert_rows(found.join(blank, "id", "left_semi"), expected)
+
+
+def test_approximate_features_stay_close_to_the_exact_ones(spark, large_dir):
+    exact, approximated = (
+        query(spark, large_dir).toPandas().set_index("id").sort_index()
+        for query in (features.training_features, features.approx_training_features)
+    )
+    assert exact.iloc[:, :-4].equals(approximated.iloc[:, :-4])
+    assert exact.iloc[:, -4:].corrwith(approximated.iloc[:, -4:]).min() > 0.97

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement gives that statement's result."""
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -10,13 +11,12 @@ from tests.support import assert_matches_sql
 
 
 def _queries_with_statements():
-    for module in pkgutil.iter_modules(hemline.queries.__path__, "hemline.queries."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements = vars(importlib.import_module(module.name))
-            queries = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, query in queries.items():
-                if callable(query) and isinstance(statements.get(name.upper()), str):
-                    yield pytest.param(query, statements[name.upper()], id=name)
+    names = {module.name for module in pkgutil.iter_modules(hemline.queries.__path__, "hemline.queries.")}
+    for module in sorted(name for name in names if f"{name}_sql" in names):
+        statements = vars(importlib.import_module(f"{module}_sql"))
+        for name, query in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
+            if query.__module__ == module and name.upper() in statements:
+                yield pytest.param(query, statements[name.upper()], id=name)
 
 
 CASES = list(_queries_with_statements())
@@ -26,11 +26,8 @@ def test_the_statements_are_found():
     assert len(CASES) >= 73
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_sample_data(spark, sample_dir, query, statement):
-    assert_matches_sql(query(spark, sample_dir), statement, sample_dir)
-
-
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_awkward_rows(spark, awkward_dir, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+def test_query(spark, request, query, statement, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(query(spark, data_dir), statement, data_dir)
