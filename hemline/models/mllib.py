@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable
@@ -85,6 +86,7 @@ class TreeInputs:
         known = F.try_element_at(constant(codes, "map<string,double>"), F.col(name))
         return F.array(F.coalesce(known, F.lit(float(len(codes)))))
 
+    @cached_property
     def vector(self) -> Column:
         """The column ``features``, with the metadata by which MLlib recognises categories."""
         attributes = {"numeric": [], "nominal": []}
@@ -113,7 +115,7 @@ def training_set(
     values = rows.count() * len(inputs.names)
     tasks = max(2, math.isqrt(values // _TASK_OVERHEAD_VALUES), math.ceil(values / _MAX_TASK_VALUES))
     ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key)
-    return materialize(ordered.select(inputs.vector(), *columns))
+    return materialize(ordered.select(inputs.vector, *columns))
 
 
 def node_table(spark: SparkSession, model: MLWritable) -> DataFrame:

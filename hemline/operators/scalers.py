@@ -69,7 +69,7 @@ def _refine_exponents(logs: DataFrame, best: dict[str, float], step: float) -> d
     variance = _weighted_mean(transformed * transformed) - _weighted_mean(transformed) ** 2
     return dict(
         logs.withColumn("offset", offsets)
-        .withColumn("exponent", _per_column(best) + F.col("offset") * step)
+        .withColumn("exponent", F.round(_per_column(best) + F.col("offset") * step, 9))
         .where(F.abs("exponent") <= MAX_EXPONENT)
         .groupBy("column_name", "exponent")
         .agg(F.coalesce(finite(variance), F.lit(math.inf)).alias("variance"))

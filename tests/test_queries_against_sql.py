@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,18 +17,30 @@ def _queries_with_statements():
         statements = vars(importlib.import_module(f"{module}_sql"))
         for name, query in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
             if query.__module__ == module and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+                yield name, (query, statements[name.upper()])
 
 
-CASES = list(_queries_with_statements())
+CASES = dict(_queries_with_statements())
 
 
 def test_the_statements_are_found():
     assert len(CASES) >= 73
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query(spark, request, query, statement, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The comparisons of all selected queries on one data folder, run a few at a time for speed."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query, statement):
+        assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, *CASES[name]) for name in selected}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_query(comparisons, name):
+    comparisons[name].result()
