@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.jobs import (
+    analysis,
     backtests,
     exploration,
     model_inputs,
@@ -32,6 +33,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest-catalogue": preparation.ingest_catalogue,
     "update-products": product_store.update_product_table,
     "explore": exploration.explore,
+    "query": analysis.run_query,
     "clean-history": preparation.export_clean_history,
     "clean-catalogue": preparation.export_clean_catalogue,
     "prune-sparse": preparation.prune_sparse_attributes,
@@ -69,6 +71,10 @@ _HELP = {
     "catalogue_path": "new products: a Parquet table, or a semicolon CSV file or folder",
     "output_dir": "folder that gains this run's results",
     "output_path": "where to write; must not exist yet",
+    "export_path": "a semicolon CSV file, or a folder of them",
+    "model_path": "folder of the saved model",
+    "data_dir": "folder with the Parquet tables that hemline.schema declares",
+    "load_name": "name by which a repeat of this load is recognised",
     "plans": "a folder of plans, or plan files with the base first",
     "dialect": "how CSV input spells numbers",
     "search": "how look-alikes are found",

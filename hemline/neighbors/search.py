@@ -98,6 +98,14 @@ def _grid(n_queries: int, n_candidates: int, tile_pairs: int) -> tuple[int, int]
     return math.ceil(tiles / width), width
 
 
+def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
+    """The result of a ``Search``, from rows that include each query's ``k`` best."""
+    order = [F.rint(F.col("similarity") * 10.0**TIE_DECIMALS).desc(), "neighbor_id"]
+    return top_per_key(candidates, ["id"], order, k, "neighbor_rank").select(
+        "id", "neighbor_rank", "neighbor_id", "similarity", "neighbor_demand"
+    )
+
+
 def search_cells(
     queries: DataFrame,
     corpus: DataFrame,
@@ -140,10 +148,7 @@ def search_cells(
         .sortWithinPartitions("tile", "asks")
         .mapInArrow(search, from_arrow_schema(CANDIDATES))
     )
-    order = [F.rint(F.col("similarity") * 10.0**TIE_DECIMALS).desc(), "neighbor_id"]
-    return top_per_key(candidates, ["id"], order, k, "neighbor_rank").select(
-        "id", "neighbor_rank", "neighbor_id", "similarity", "neighbor_demand"
-    )
+    return best_candidates(candidates, k)
 
 
 def search_everywhere(queries: DataFrame, corpus: DataFrame, k: int, eligible: Eligibility) -> DataFrame:

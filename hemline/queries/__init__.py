@@ -4,3 +4,22 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Que
 files put them in a new scratch folder; use ``hemline.jobs`` to choose the destination. Beside each
 module, ``<module>_sql`` states the same results in DuckDB SQL, which the tests compare against.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's query modules, by name."""
+    modules = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        if not module.endswith("_sql")
+        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

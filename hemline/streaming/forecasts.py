@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.neighbors.forecast import FORECAST_NEIGHBORS, new_photos, past_photos, photo_plan
-from hemline.streaming.sinks import publish_parquet, start_publishing
+from hemline.sources.tables import publish_parquet
+from hemline.streaming.sinks import start_publishing
 
 
 def start_photo_forecasts(

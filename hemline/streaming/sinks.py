@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hemline.sources.folders import exists, list_names, publishing
+from hemline.sources.folders import exists, list_names
+from hemline.sources.tables import publish_parquet
 
 # An upserted table is rewritten whole once in this many batches, which bounds what readers merge.
 SNAPSHOT_INTERVAL = 20
@@ -52,12 +53,6 @@ def start_publishing(
     )
 
 
-def publish_parquet(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` at a new ``path``, whole or not at all."""
-    with publishing(rows.sparkSession, path) as staging:
-        rows.write.parquet(staging)
-
-
 def _batch_numbers(spark: SparkSession, folder: str) -> list[int]:
     names = (name for name in list_names(spark, folder) if name.startswith(_BATCH_PREFIX))
     numbers = sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)

@@ -4,7 +4,8 @@ import pandas as pd
 import pytest
 
 from hemline import cli
-from hemline.queries import lookalikes_sql
+from hemline.jobs.product_store import read_product_table
+from hemline.queries import lookalikes_sql, products_sql, scores_sql
 from hemline.sources.tables import input_paths
 from tests.support import assert_matches_sql, run_sql
 
@@ -54,3 +55,16 @@ def test_options_reach_the_job(spark, tiny_dir, tmp_path):
     wider = _run(spark, "backtest-photos", history, tmp_path, "--share", 0.6, "--search", "approximate")
     assert wider.results.count() > usual.results.count()
     assert wider.path.endswith("v000002")
+
+
+def test_any_analysis_can_be_run_by_name(spark, tiny_dir, tmp_path):
+    written = _run(spark, "query", "inventory_metrics", tiny_dir, tmp_path / "scores")
+    assert_matches_sql(written, scores_sql.INVENTORY_METRICS, tiny_dir)
+    with pytest.raises(ValueError, match="choose from .*inventory_metrics"):
+        _run(spark, "query", "inventory", tiny_dir, tmp_path / "other")
+
+
+def test_a_load_is_merged_only_the_first_time(spark, awkward_dir, tmp_path):
+    command = ("update-products", input_paths(awkward_dir).history, "week 1", tmp_path)
+    assert [_run(spark, *command) for _ in range(2)] == [True, False]
+    assert_matches_sql(read_product_table(spark, str(tmp_path)), products_sql.PRODUCT_ROLLUP, awkward_dir)

@@ -128,3 +128,15 @@ def test_sparse_attributes_leave_both_tables(spark, sample_dir, tmp_path):
 def test_a_product_that_a_catalogue_export_repeats_is_read_once(spark, tmp_path):
     folder = _folder(tmp_path, {"1.csv": "ID;price\n1;9.95\n2;5\n1;7\n", "2.csv": "ID;price\n2;6\n"})
     assert rows_of(read_catalogue(spark, folder, DECIMAL_POINT), "id", "price") == [(1, 9.95), (2, 5)]
+
+
+def test_a_stored_history_may_lack_attributes_but_not_its_row_order(spark, tmp_path):
+    rows = small_table(spark, [(1, 7, float("nan"))], "row_id long, ID long, price float")
+    rows.write.parquet(str(tmp_path / "ordered"))
+    rows.drop("row_id").write.parquet(str(tmp_path / "unordered"))
+    history = read_history(spark, str(tmp_path / "ordered"), DECIMAL_COMMA)
+    assert rows_of(history, "id", "price", "fabric") == [(7, None, None)]
+    with pytest.raises(ValueError, match="row_id"):
+        read_history(spark, str(tmp_path / "unordered"), DECIMAL_COMMA)
+    with pytest.raises(FileNotFoundError):
+        read_history(spark, str(tmp_path / "absent"), DECIMAL_COMMA)

@@ -9,6 +9,7 @@ from hemline.models.features import FeatureModel, model_inputs
 from hemline.models.forecaster import history_products
 from hemline.neighbors import approximate, search
 from hemline.neighbors.approximate import approximate_neighbors
+from hemline.neighbors.folds import NeighborsByFold
 from hemline.neighbors.forecast import new_photos, past_photos, photo_plan, with_neighbor_features
 from hemline.neighbors.search import (
     ANY_PRODUCT,
@@ -71,6 +72,15 @@ def test_exact_search_is_brute_force_whatever_the_tiles(
     assert_rows(found, _brute_force(crowded, 6, 5, eligible), 1e-12)
 
 
+def test_one_search_by_fold_answers_like_a_search_without_each_fold(crowded):
+    by_fold = NeighborsByFold.find(crowded, F.col("fold"), 3, 5, exact_neighbors)
+    for fold in range(3):
+        others = crowded.where(F.col("fold") != fold)
+        for queries in (others, crowded.where(F.col("fold") == fold)):
+            expected = rows_of(exact_neighbors(queries, others, 5, OTHER_PRODUCTS))
+            assert_rows(by_fold.search_without(fold)(queries, others, 5), expected, 1e-12)
+
+
 def _features(products):
     return products.drop("vector", "demand", "fold", "id_season")
 

@@ -1,23 +1,21 @@
 """Every query that has a SQL statement gives that statement's result."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import hemline.queries
+from hemline.queries import all_queries
 from tests.support import assert_matches_sql
 
 
 def _queries_with_statements():
-    names = {module.name for module in pkgutil.iter_modules(hemline.queries.__path__, "hemline.queries.")}
-    for module in sorted(name for name in names if f"{name}_sql" in names):
-        statements = vars(importlib.import_module(f"{module}_sql"))
-        for name, query in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
-            if query.__module__ == module and name.upper() in statements:
-                yield name, (query, statements[name.upper()])
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        statements = vars(importlib.import_module(beside)) if importlib.util.find_spec(beside) else {}
+        if name.upper() in statements:
+            yield name, (query, statements[name.upper()])
 
 
 CASES = dict(_queries_with_statements())
