@@ -1,13 +1,13 @@
 """The matrix products of the look-alike search, which run inside Spark tasks on Arrow batches."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 # Similarities that agree to this many decimals tie, so rounding noise cannot reorder equal photos.
 TIE_DECIMALS = 9
@@ -72,8 +72,13 @@ class _Block:
         best = _largest(np.rint(similarity * 10.0**TIE_DECIMALS) - self.tie_break[columns], self.k)
         return np.take_along_axis(similarity, best, 1), np.take_along_axis(columns, best, 1)
 
-    def answer(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+    def answers(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The best eligible candidates of each query."""
+        for queries in batches:
+            for run in _runs(len(queries), len(self.ids)):
+                yield self._answer(queries[run])
+
+    def _answer(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         units = unit_rows(queries["vector"], self.units.shape[1])
         rough = units.astype(np.float32) @ self.rough_units.T
         # A query without a photo ties with every candidate, which leaves the choice to their ids.
@@ -119,9 +124,15 @@ def search_tiles(
         if not asks:
             block_tile, block = tile, _Block(pa.concat_batches(list(parts)), size, k, allows)
         elif tile == block_tile:
-            for queries in parts:
-                for run in _runs(len(queries), len(block.ids)):
-                    yield block.answer(queries[run])
+            yield from block.answers(parts)
+
+
+def search_batches(
+    candidates: Iterator[pa.RecordBatch], queries: Broadcast, size: int, k: int, allows: Callable | None
+) -> Iterator[pa.RecordBatch]:
+    """Like ``search_tiles``, with each batch of candidates as a tile for the same few ``queries``."""
+    for batch in filter(len, candidates):
+        yield from _Block(batch, size, k, allows).answers(queries.value)
 
 
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.Array:

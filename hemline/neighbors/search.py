@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.functions.literals import constant
 from hemline.functions.vectors import parse_embedding
-from hemline.neighbors.kernels import CANDIDATES, TIE_DECIMALS, search_tiles
+from hemline.neighbors.kernels import CANDIDATES, TIE_DECIMALS, search_batches, search_tiles
 from hemline.operators.ranking import top_per_key
 from hemline.schema import EMBEDDING_SIZE
 from hemline.workspace import materialize
@@ -29,6 +29,8 @@ MAX_BLOCK_ROWS = 32_768
 # The pairs in one tile: enough to be worth a task, yet no more than a minute or two of work to lose.
 MIN_TILE_PAIRS = 8_000_000
 MAX_TILE_PAIRS = 4_000_000_000
+# Up to this many queries, or 32 MB, go to a large corpus by broadcast, which spares it the shuffle.
+MAX_BROADCAST_QUERIES = 8_192
 
 _MIN_TILES, _MAX_TILES = 2, 2**31 - 1
 _MAX_TASKS = 100_000
@@ -106,6 +108,21 @@ def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _member_columns(eligible: Eligibility) -> list[Column]:
+    return [F.col("id").cast("long"), F.col(eligible.column).alias("group"), F.col("vector")]
+
+
+def _apply_kernel(rows: DataFrame, kernel: Callable, size: int, k: int, eligible: Eligibility) -> DataFrame:
+    if k < 1:
+        raise ValueError(f"The number of neighbours must be positive, not {k}")
+    search = partial(kernel, size=size, k=k, allows=eligible.allows)
+    return best_candidates(rows.mapInArrow(search, from_arrow_schema(CANDIDATES)), k)
+
+
+def _vector_size(products: DataFrame) -> int:
+    return products.schema["vector"].metadata.get("size", EMBEDDING_SIZE)
+
+
 def search_cells(
     queries: DataFrame,
     corpus: DataFrame,
@@ -118,8 +135,6 @@ def search_cells(
     ``sizes[cell]`` counts a cell's queries and candidates, and so decides how many tiles it is cut
     into. A query may visit several cells, but a candidate lies in only one.
     """
-    if k < 1:
-        raise ValueError(f"The number of neighbours must be positive, not {k}")
     cores = queries.sparkSession.sparkContext.defaultParallelism
     tile_pairs = _tile_pairs(sum(n * m for n, m in sizes), cores)
     grids = [_grid(n_queries, n_candidates, tile_pairs) for n_queries, n_candidates in sizes]
@@ -135,33 +150,34 @@ def search_cells(
     # A query goes to one row of its cell's grid of tiles, and a candidate to one column.
     row = F.sequence(start + block(height) * width, start + (block(height) + 1) * width - 1)
     column = F.sequence(start + block(width), start + height * width - 1, width)
-    shared = ("id", F.col(eligible.column).alias("group"), "vector")
-    members = queries.select(F.explode(row).alias("tile"), F.lit(True).alias("asks"), *shared)
-    members = members.unionByName(
-        corpus.select(F.explode(column).alias("tile"), F.lit(False).alias("asks"), *shared, "demand"),
-        allowMissingColumns=True,
-    )
-    size = queries.schema["vector"].metadata.get("size", EMBEDDING_SIZE)
-    search = partial(search_tiles, size=size, k=k, allows=eligible.allows)
-    candidates = (
-        members.repartitionById(min(n_tiles, _MAX_TASKS), "tile")
+    shared = _member_columns(eligible)
+    asking = queries.select(F.explode(row).alias("tile"), F.lit(True).alias("asks"), *shared)
+    offered = corpus.select(F.explode(column).alias("tile"), F.lit(False).alias("asks"), *shared, "demand")
+    tiles = (
+        asking.unionByName(offered, allowMissingColumns=True)
+        .repartitionById(min(n_tiles, _MAX_TASKS), "tile")
         .sortWithinPartitions("tile", "asks")
-        .mapInArrow(search, from_arrow_schema(CANDIDATES))
     )
-    return best_candidates(candidates, k)
+    return _apply_kernel(tiles, search_tiles, _vector_size(queries), k, eligible)
 
 
-def search_everywhere(queries: DataFrame, corpus: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
-    """``search_cells`` with a single cell."""
-    sizes = [(queries.count(), corpus.count())]
-    queries, corpus = (side.withColumn("cell", F.lit(0)) for side in (queries, corpus))
-    return search_cells(queries, corpus, sizes, k, eligible)
+def _search_in_place(few_queries: DataFrame, corpus: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
+    shared = _member_columns(eligible)
+    batches = few_queries.select(*shared).toArrow().combine_chunks().to_batches()
+    kernel = partial(search_batches, queries=corpus.sparkSession.sparkContext.broadcast(batches))
+    return _apply_kernel(corpus.select(*shared, "demand"), kernel, _vector_size(few_queries), k, eligible)
 
 
 def exact_neighbors(
     queries: DataFrame, corpus: DataFrame, k: int, eligible: Eligibility = ANY_PRODUCT
 ) -> DataFrame:
     """A ``Search`` that misses nothing."""
-    if corpus.count() > MAX_BLOCK_ROWS:
+    n_candidates = corpus.count()
+    n_queries = n_candidates if queries is corpus else queries.count()
+    if n_candidates > MAX_BLOCK_ROWS:
+        if n_queries <= MAX_BROADCAST_QUERIES:
+            return _search_in_place(queries, corpus, k, eligible)
         corpus = without_surplus_copies(corpus, k, eligible)
-    return search_everywhere(queries, corpus, k, eligible)
+        n_candidates = corpus.count()
+    queries, corpus = (side.withColumn("cell", F.lit(0)) for side in (queries, corpus))
+    return search_cells(queries, corpus, [(n_queries, n_candidates)], k, eligible)

@@ -61,17 +61,36 @@ def crowded(spark):
 
 
 @pytest.mark.parametrize("eligible", [ANY_PRODUCT, OTHER_PRODUCTS, OTHER_FOLDS, EARLIER_SEASONS])
-@pytest.mark.parametrize(("block_rows", "tile_pairs"), [(4, 500), (1_000, 10**6)])
-def test_exact_search_is_brute_force_whatever_the_tiles(
-    monkeypatch, crowded, eligible, block_rows, tile_pairs
-):
-    monkeypatch.setattr(search, "MAX_BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(search, "MAX_TILE_PAIRS", tile_pairs)
-    monkeypatch.setattr(search, "_MAX_TASKS", 7)
+@pytest.mark.parametrize(
+    "limits",
+    [
+        pytest.param({}, id="few tiles"),
+        pytest.param({"MAX_BLOCK_ROWS": 4}, id="broadcast queries"),
+        pytest.param(
+            {"MAX_BLOCK_ROWS": 4, "MAX_BROADCAST_QUERIES": 0, "MAX_TILE_PAIRS": 200, "_MAX_TASKS": 7},
+            id="many tiles per task",
+        ),
+    ],
+)
+def test_exact_search_is_brute_force_however_it_is_divided(monkeypatch, crowded, eligible, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(search, name, value)
     found = exact_neighbors(crowded, crowded, 5, eligible)
     assert_rows(found, _brute_force(crowded, 6, 5, eligible), 1e-12)
 
 
+def test_tiles_may_span_arrow_batches(crowded, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    found = exact_neighbors(crowded, crowded, 5, OTHER_PRODUCTS)
+    assert_rows(found, _brute_force(crowded, 6, 5, OTHER_PRODUCTS), 1e-12)
+
+
+def test_similarity_ignores_extreme_magnitudes(spark):
+    products = _products(spark, [(3e200, 4e200), (4e-200, 3e-200)], 2)
+    found = exact_neighbors(products, products, 20, OTHER_PRODUCTS)
+    assert_rows(found, [(1, 1, 2, 0.96, 20), (2, 1, 1, 0.96, 10)])
+
+
 def test_one_search_by_fold_answers_like_a_search_without_each_fold(crowded):
     by_fold = NeighborsByFold.find(crowded, F.col("fold"), 3, 5, exact_neighbors)
     for fold in range(3):
