@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -23,9 +23,7 @@ from pyspark.sql.types import (
 
 from hemline.functions.numbers import finite
 from hemline.operators.lookup import Lookup
-from hemline.operators.ranking import with_running_total
 from hemline.sources.folders import publishing
-from hemline.workspace import materialize
 
 SKIPPED, ACCEPTED = "skipped", "accepted"
 MALFORMED, BAD_VALUE, NO_ID = "malformed", "bad_value", "no_id"
@@ -59,37 +57,6 @@ DECIMAL_POINT = Dialect(".", trim=True)
 WRITTEN_EXPORT = Dialect(",", lossless=True)
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of UTF-8 text files: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
-
-    ``line_no`` counts within a file from 1, and ``line_id`` from 0 through all files in name order.
-    Large files are read in parallel splits, which are then numbered from their line counts.
-    """
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    split = F.struct(name.alias("file_name"), F.col("_metadata.file_block_start").alias("start"))
-    # Stored, because a second scan could split the files differently.
-    lines = materialize(
-        spark.read.text(paths).select(
-            split.alias("split"), F.monotonically_increasing_id().alias("serial"), "value"
-        )
-    )
-    splits = (
-        lines.groupBy("split")
-        .agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
-        .select("*", "split.*")
-    )
-    splits = with_running_total(splits, "last_line_no", F.col("n"), ["file_name"], ["start"])
-    splits = with_running_total(splits, "lines_so_far", F.col("n"), [], ["file_name", "start"])
-    lines_after = F.col("last_serial") - F.col("serial")
-    numbered = Lookup.of(splits, "split").attach(lines, spread_by=F.col("serial"))
-    return numbered.select(
-        (F.col("lines_so_far") - lines_after - 1).alias("line_id"),
-        "file_name",
-        (F.col("last_line_no") - lines_after).alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
-
-
 def _without_byte_order_mark(line: Column) -> Column:
     return F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
 
@@ -211,7 +178,8 @@ def write_export(table: DataFrame, path: str) -> None:
     """Publish ``table`` at a new ``path`` with decimal commas, ISO dates and NA for null.
 
     The result is a folder of part files, each with a header. All text is quoted and nulls are not,
-    a difference that Spark's CSV writer cannot make, so ``WRITTEN_EXPORT`` reads it back exactly.
+    a difference that Spark's CSV writer cannot make. The ``WRITTEN_EXPORT`` dialect thus reads it
+    back exactly, as long as no text holds a line break.
     """
     header = ";".join("ID" if name == "id" else name for name in table.columns)
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from hemline.operators.ranking import top_per_key
 from hemline.schema import CATALOGUE_EXPORT, HISTORY_EXPORT
-from hemline.sources.exports import ACCEPTED, NO_ID, SKIPPED, Dialect, judge_lines, read_lines
+from hemline.sources.exports import ACCEPTED, NO_ID, SKIPPED, Dialect, judge_lines
 from hemline.sources.folders import exists, holds_parquet
+from hemline.sources.lines import read_lines
 from hemline.sources.tables import publish_tables, with_finite_numbers
 from hemline.workspace import scratch_path
 

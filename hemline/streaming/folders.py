@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.schema import HISTORY_EXPORT, NEW_PRODUCTS, PAST_FORECASTS, WEEKLY_PANEL
-from hemline.sources.exports import DECIMAL_COMMA, Dialect, read_lines
+from hemline.sources.exports import DECIMAL_COMMA, Dialect
 from hemline.sources.ingest import load_lines, read_history
+from hemline.sources.lines import read_lines
 from hemline.sources.tables import FILES_PER_BATCH, file_stream, stream_folder
 from hemline.streaming import aggregates
 from hemline.streaming.forecasts import start_photo_forecasts

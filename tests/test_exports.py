@@ -11,10 +11,10 @@ from hemline.sources.exports import (
     DECIMAL_COMMA,
     DECIMAL_POINT,
     WRITTEN_EXPORT,
-    read_lines,
     write_export,
 )
 from hemline.sources.ingest import load_lines, read_catalogue, read_history
+from hemline.sources.lines import read_lines
 from hemline.sources.tables import input_paths, read_table, small_table
 from tests.support import assert_rows, rows_of
 
@@ -40,6 +40,19 @@ def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path, co
     assert_rows(read_lines(spark, _folder(tmp_path, files)), expected)
 
 
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for day in ("day=1", "day=2"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "h.csv").write_text(day)
+    expected = [(0, "day=1/h.csv", 1, "day=1"), (1, "day=2/h.csv", 1, "day=2")]
+    assert_rows(read_lines(spark, str(tmp_path)), expected)
+
+
+def test_an_empty_file_loads_as_nothing(spark, tmp_path):
+    load = preparation.ingest_history(spark, _folder(tmp_path, {"h.csv": ""}), str(tmp_path / "out"))
+    assert load.accepted.isEmpty() and load.rejected.isEmpty()
+
+
 def test_each_history_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "1.csv": "\ufeffID;price;color_rgb\n1;12,5;255,0,0\n2;12.5;\n\n;1;\n",

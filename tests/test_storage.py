@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from hemline.session import build_session
 from hemline.sources.folders import latest_version, next_version, publishing, read_json, write_json
 from hemline.workspace import CHECKPOINT_SETTING, map_concurrently, scratch_path, shared_folder
 
@@ -16,6 +17,12 @@ def _cluster_session(settings):
     return session
 
 
+def test_session_defaults_give_way_to_settings_already_made(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1g"})
+    assert build_session().conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second and spark.conf.get(CHECKPOINT_SETTING) in first
