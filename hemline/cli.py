@@ -79,6 +79,7 @@ _HELP = {
     "dialect": "how CSV input spells numbers",
     "search": "how look-alikes are found",
     "share": "share of the products to hold out",
+    "exact": "hold out exactly that share, instead of deciding for each product alone",
     "k": "number of look-alikes to average",
     "size": "number of latest plans to blend from a folder",
     "fold_key": "column that decides a row's fold: row_id or id",

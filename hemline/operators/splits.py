@@ -1,11 +1,13 @@
 """Held-out sets and cross-validation folds that keep all rows of a product together."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.hashing import FOLDS, HOLDOUT_SHARE, PRODUCT_SEED, is_held_out, split_hash
+from hemline.operators.lookup import Lookup
 from hemline.operators.ranking import with_position
 from hemline.workspace import materialize
 
@@ -40,16 +42,38 @@ def split_sizes(
     )
 
 
+def _shuffled_products(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Each distinct ``id`` with its ``shuffle_rank`` from 1, and the number of them."""
+    products = materialize(rows.select("id").dropna().distinct())
+    hashed = products.withColumn("hash", split_hash(F.col("id"), seed))
+    return with_position(hashed, "shuffle_rank", [], ["hash", "id"]).drop("hash"), products.count()
+
+
+def split_by_listed_products(rows: DataFrame, held_out: DataFrame) -> Split:
+    """Hold out the weekly rows of the products whose ``id`` is in the table ``held_out``."""
+    listed = Lookup.of(held_out.select("id", F.lit(True).alias("_listed")).distinct(), "id")
+    marked = listed.attach(rows.where(F.col("id").isNotNull()), spread_by=F.col("row_id"))
+    is_listed = F.col("_listed").isNotNull()
+    return Split(*(marked.where(side).select(rows.columns) for side in (~is_listed, is_listed)))
+
+
+def split_exactly(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = PRODUCT_SEED) -> Split:
+    """Hold out the weekly rows of exactly ``share`` of the products, rounded up.
+
+    Unlike with ``split_by_product``, adding a product can move another one to the other side.
+    """
+    shuffled, n_products = _shuffled_products(rows, seed)
+    n_held_out = math.ceil(round(share * n_products, 6))
+    return split_by_listed_products(rows, shuffled.where(F.col("shuffle_rank") <= n_held_out))
+
+
 def balanced_folds(rows: DataFrame, folds: int = FOLDS, seed: int = PRODUCT_SEED) -> DataFrame:
     """Each product's ``shuffle_rank`` and ``fold``, with fold sizes that differ by one at most.
 
     The shuffled order is cut into consecutive runs, the longer ones first.
     """
-    products = materialize(rows.select("id").dropna().distinct())
-    size, n_longer = divmod(products.count(), folds)
+    shuffled, n_products = _shuffled_products(rows, seed)
+    size, n_longer = divmod(n_products, folds)
     last_ranks = [fold * size + min(fold, n_longer) for fold in range(1, folds)]
-    hashed = products.withColumn("hash", split_hash(F.col("id"), seed))
     fold = sum(((F.col("shuffle_rank") > last).cast("int") for last in last_ranks), F.lit(0))
-    return with_position(hashed, "shuffle_rank", [], ["hash", "id"]).select(
-        "id", "shuffle_rank", fold.alias("fold")
-    )
+    return shuffled.withColumn("fold", fold)
