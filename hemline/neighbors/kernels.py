@@ -30,10 +30,9 @@ _SPARE_CANDIDATES = 6
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
-    """The vectors as rows of length 1, or zeros where they are null or zero."""
-    rows = np.zeros((len(vectors), size))
-    rows[np.asarray(vectors.is_valid())] = vectors.flatten().to_numpy().reshape(-1, size)
+def _fill_with_units(rows: np.ndarray, vectors: pa.Array) -> np.ndarray:
+    """Fill ``rows`` of zeros with the vectors at length 1; null and zero vectors stay zeros."""
+    rows[np.asarray(vectors.is_valid())] = vectors.flatten().to_numpy().reshape(-1, rows.shape[1])
     # Scaling by the largest component first keeps the squares within range.
     largest = np.maximum(rows.max(axis=1), -rows.min(axis=1))
     rows /= np.where(largest == 0, 1, largest)[:, None]
@@ -41,6 +40,10 @@ def unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
     return rows
 
 
+def _unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
+    return _fill_with_units(np.zeros((len(vectors), size)), vectors)
+
+
 def _runs(n_rows: int, width: int) -> Iterator[slice]:
     step = max(1, _CHUNK_CELLS // width)
     return (slice(start, start + step) for start in range(0, n_rows, step))
@@ -59,10 +62,16 @@ class _Block:
     Where its rounding error could have left out a winner, the query is compared with all of them.
     """
 
-    def __init__(self, rows: pa.RecordBatch, size: int, k: int, allows: Callable | None) -> None:
+    def __init__(self, batches: Iterable[pa.RecordBatch], size: int, k: int, allows: Callable | None) -> None:
         self.k, self.allows = k, allows
+        self.units, labels = np.zeros((0, size)), []
+        for batch in batches:
+            # Growing in place, and copying the labels, lets each batch go before the next arrives.
+            self.units.resize((len(self.units) + len(batch), size), refcheck=False)
+            _fill_with_units(self.units[-len(batch) :], batch["vector"])
+            labels.append(batch.select(["id", "demand", "group"]).take(np.arange(len(batch))))
+        rows = pa.concat_batches(labels)
         self.ids, self.demand, self.groups = rows["id"], rows["demand"], rows["group"].to_numpy()
-        self.units = unit_rows(rows["vector"], size)
         self.rough_units = self.units.astype(np.float32)
         self.rough_error = (size + 2) * float(np.finfo(np.float32).eps)
         # Below 1, so it only decides between candidates whose rounded similarity is equal.
@@ -79,7 +88,7 @@ class _Block:
                 yield self._answer(queries[run])
 
     def _answer(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        units = unit_rows(queries["vector"], self.units.shape[1])
+        units = _unit_rows(queries["vector"], self.units.shape[1])
         rough = units.astype(np.float32) @ self.rough_units.T
         # A query without a photo ties with every candidate, which leaves the choice to their ids.
         is_blank = ~units.any(axis=1)
@@ -122,7 +131,7 @@ def search_tiles(
     for (tile, asks), pieces in groupby(_by_tile_and_side(batches), itemgetter(0)):
         parts = map(itemgetter(1), pieces)
         if not asks:
-            block_tile, block = tile, _Block(pa.concat_batches(list(parts)), size, k, allows)
+            block_tile, block = tile, _Block(parts, size, k, allows)
         elif tile == block_tile:
             yield from block.answers(parts)
 
@@ -132,12 +141,12 @@ def search_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Like ``search_tiles``, with each batch of candidates as a tile for the same few ``queries``."""
     for batch in filter(len, candidates):
-        yield from _Block(batch, size, k, allows).answers(queries.value)
+        yield from _Block([batch], size, k, allows).answers(queries.value)
 
 
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.Array:
     """For each vector, the numbers of its ``n`` most similar unit ``centres``, best first."""
-    units = unit_rows(vectors, centres.shape[1]).astype(centres.dtype)
+    units = _unit_rows(vectors, centres.shape[1]).astype(centres.dtype)
     nearest = np.empty((len(units), n), dtype=np.int32)
     for run in _runs(len(units), len(centres)):
         similarity = units[run] @ centres.T
