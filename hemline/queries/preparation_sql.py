@@ -9,6 +9,7 @@ from hemline.schema import ATTRIBUTES, CATALOGUE_EXPORT, HISTORY_EXPORT
 def _judged_lines(table: str, columns: StructType, decimal_mark: str, padding: str) -> str:
     """A query for the lines of an export, with typed ``columns`` and a ``verdict``."""
     field = '"(?:[^"]|"")*"(?:[^;"][^;]*)?|[^;"][^;]*|'
+    quoted = '^"((?:[^"]|"")*)"'
     spellings = {
         "bigint": "-?[0-9]+",
         "int": "-?[0-9]+",
@@ -35,8 +36,8 @@ def _judged_lines(table: str, columns: StructType, decimal_mark: str, padding: s
     ), split AS (
         SELECT *, CASE WHEN regexp_full_match(closed, '(?:(?:{field});)*') THEN list_transform(
             regexp_extract_all(closed, '({field});', 1), lambda f: nullif(nullif(trim(
-                CASE WHEN f LIKE '"%'
-                    THEN replace(regexp_replace(f, '^"((?:[^"]|"")*)"', '\1'), '""', '"') ELSE f END,
+                CASE WHEN f LIKE '"%' THEN replace(regexp_extract(f, '{quoted}', 1), '""', '"')
+                    || regexp_replace(f, '{quoted}', '') ELSE f END,
                 '{padding}'), ''), 'NA')) END AS fields
         FROM lines
     ), headers AS (

@@ -63,7 +63,8 @@ def _without_byte_order_mark(line: Column) -> Column:
 
 def _field_value(field: Column, dialect: Dialect) -> Column:
     """A field's text without its quotes; null if it marks a missing value."""
-    unquoted = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+    inside = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))
     text = F.when(field.startswith('"'), unquoted).otherwise(field)
     if dialect.trim:
         text = F.btrim(text, F.lit(" \t"))

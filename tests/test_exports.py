@@ -1,22 +1,20 @@
 """Reading and writing semicolon CSV files. The corrupt lines are made up for the tests."""
 
+import csv
 import logging
 from datetime import date
+from itertools import product
 
 import pytest
+from pyspark.sql.types import StructType
 
 from hemline.jobs import preparation
 from hemline.operators.cleaning import SPARSE_ATTRIBUTES
-from hemline.sources.exports import (
-    DECIMAL_COMMA,
-    DECIMAL_POINT,
-    WRITTEN_EXPORT,
-    write_export,
-)
+from hemline.sources.exports import DECIMAL_COMMA, DECIMAL_POINT, WRITTEN_EXPORT, judge_lines, write_export
 from hemline.sources.ingest import load_lines, read_catalogue, read_history
 from hemline.sources.lines import read_lines
 from hemline.sources.tables import input_paths, read_table, small_table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, table
 
 
 def _folder(tmp_path, files):
@@ -73,6 +71,21 @@ def test_each_history_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows_of(typed, "id") == [(1,), (3,)]
 
 
+def test_every_short_arrangement_of_quotes_splits_as_in_the_csv_module(spark):
+    texts = ["1;" + "".join(rest) for length in range(8) for rest in product('a;"', repeat=length)]
+    expected = []
+    for text in texts:
+        # A quote that stays open swallows the following line.
+        fields, *following = csv.reader([text + "\n", "next\n"], delimiter=";")
+        if following and len(fields) == 3:
+            expected.append((text, fields[1] or None, fields[2] or None))
+    numbered = enumerate(["id;left;right", *texts], start=1)
+    rows = [{"file_name": "all.csv", "line_no": number, "line_text": text} for number, text in numbered]
+    columns = StructType.fromDDL("id long, left string, right string")
+    judged = judge_lines(table(spark, "panel_csv_lines", rows), columns, DECIMAL_COMMA)
+    assert_rows(judged.where("verdict = 'accepted'").select("line_text", "left", "right"), expected)
+
+
 def test_catalogue_fields_are_trimmed_and_unnamed_columns_dropped(spark, tmp_path):
     files = {"c.csv": 'ID;fabric;price;;\n1;" Wool\t"; 24.95 ;x;\n2; NA ;;;\n3;Silk;24,95;;\n'}
     load = preparation.ingest_catalogue(spark, _folder(tmp_path, files), str(tmp_path / "out"))

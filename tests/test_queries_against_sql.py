@@ -42,3 +42,12 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", CASES)
 def test_query(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["demand_histogram", "drop_sparse_columns", "label_vocabulary", "plan_key_check", "profile_numeric"],
+)
+def test_query_on_empty_tables(spark, empty_dir, name):
+    query, statement = CASES[name]
+    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
