@@ -21,8 +21,13 @@ CANDIDATES = pa.schema(
     ]
 )
 
+# A row's role in a tile: a candidate, a query for those, a query that is also their candidate, or one of
+# a single block whose products are each other's queries and candidates.
+OFFERED, ASKING, MUTUAL, AMONG_THEMSELVES = range(4)
+
 # How many similarities a task holds at once.
-_CHUNK_CELLS = 4_000_000
+_CHUNK_SIDE = 2_000
+_CHUNK_CELLS = _CHUNK_SIDE**2
 # Candidates beyond k that are rescored, so that a few near ties do not force a full comparison.
 _SPARE_CANDIDATES = 6
 
@@ -56,67 +61,102 @@ def _largest(scores: np.ndarray, n: int) -> np.ndarray:
 
 
 class _Block:
-    """The candidates of one tile, which answer any number of queries exactly.
-
-    Single precision, at half the cost, picks a shortlist that is rescored in double precision.
-    Where its rounding error could have left out a winner, the query is compared with all of them.
-    """
+    """Products held in memory, with their vectors at length 1 in double and in single precision."""
 
-    def __init__(self, batches: Iterable[pa.RecordBatch], size: int, k: int, allows: Callable | None) -> None:
-        self.k, self.allows = k, allows
+    def __init__(self, batches: Iterable[pa.RecordBatch], size: int) -> None:
         self.units, labels = np.zeros((0, size)), []
         for batch in batches:
             # Growing in place, and copying the labels, lets each batch go before the next arrives.
             self.units.resize((len(self.units) + len(batch), size), refcheck=False)
             _fill_with_units(self.units[-len(batch) :], batch["vector"])
-            labels.append(batch.select(["id", "demand", "group"]).take(np.arange(len(batch))))
-        rows = pa.concat_batches(labels)
-        self.ids, self.demand, self.groups = rows["id"], rows["demand"], rows["group"].to_numpy()
+            labels.append(batch.drop_columns("vector").take(np.arange(len(batch))))
+        self.rows = pa.concat_batches(labels)
+        self.groups = self.rows["group"].to_numpy()
         self.rough_units = self.units.astype(np.float32)
-        self.rough_error = (size + 2) * float(np.finfo(np.float32).eps)
+        self.is_blank = ~self.units.any(axis=1)
         # Below 1, so it only decides between candidates whose rounded similarity is equal.
-        self.tie_break = self.ids.to_numpy().argsort().argsort() / len(self.ids)
+        self.tie_break = self.rows["id"].to_numpy().argsort().argsort() / len(self)
 
-    def _top(self, similarity: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        best = _largest(np.rint(similarity * 10.0**TIE_DECIMALS) - self.tie_break[columns], self.k)
-        return np.take_along_axis(similarity, best, 1), np.take_along_axis(columns, best, 1)
+    def __len__(self) -> int:
+        return len(self.units)
 
-    def answers(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best eligible candidates of each query."""
-        for queries in batches:
-            for run in _runs(len(queries), len(self.ids)):
-                yield self._answer(queries[run])
 
-    def _answer(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        units = _unit_rows(queries["vector"], self.units.shape[1])
-        rough = units.astype(np.float32) @ self.rough_units.T
-        # A query without a photo ties with every candidate, which leaves the choice to their ids.
-        is_blank = ~units.any(axis=1)
-        rough[is_blank] = -self.tie_break
+class _Shortlists:
+    """Each query's most promising candidates, which end in its exact answer.
+
+    Single precision, at half the cost, picks a shortlist that is rescored in double precision.
+    Where its rounding error could have left out a winner, the query is compared with all of them.
+    """
+
+    def __init__(self, queries: _Block, candidates: _Block, k: int, allows: Callable | None) -> None:
+        self.queries, self.candidates, self.k, self.allows = queries, candidates, k, allows
+        self.scores = np.full((len(queries), min(k + _SPARE_CANDIDATES, len(candidates))), -np.inf, np.float32)
+        self.listed = np.zeros(self.scores.shape, np.int64)
+
+    def _without_ineligible(self, scores: np.ndarray, asking: slice | np.ndarray, offered: slice) -> np.ndarray:
         if self.allows is not None:
-            rough[~self.allows(self.groups, queries["group"].to_numpy()[:, None])] = -np.inf
-        shortlist = _largest(rough, self.k + _SPARE_CANDIDATES)
-        listed = np.take_along_axis(rough, shortlist, 1)
-        exact = np.array([self.units[own] @ unit for own, unit in zip(shortlist, units)])
-        similarity, found = self._top(np.where(np.isinf(listed), -np.inf, exact), shortlist)
+            is_allowed = self.allows(self.candidates.groups[offered], self.queries.groups[asking, None])
+            np.copyto(scores, -np.inf, where=~is_allowed)
+        return scores
+
+    def offer(self, rough: np.ndarray, asking: slice, offered: slice) -> None:
+        """Take in, and overwrite, the single-precision similarities of some queries to some candidates."""
+        # A query without a photo ties with every candidate, which leaves the choice to their ids.
+        rough[self.queries.is_blank[asking]] = -self.candidates.tie_break[offered]
+        best = _largest(self._without_ineligible(rough, asking, offered), self.scores.shape[1])
+        scores = np.hstack([self.scores[asking], np.take_along_axis(rough, best, 1)])
+        listed = np.hstack([self.listed[asking], best + offered.start])
+        kept = _largest(scores, self.scores.shape[1])
+        self.scores[asking], self.listed[asking] = (np.take_along_axis(x, kept, 1) for x in (scores, listed))
 
-        unsure = ~is_blank & (similarity.min(axis=1) < listed.min(axis=1) + self.rough_error)
-        if unsure.any():
-            exact = np.where(np.isinf(rough[unsure]), -np.inf, units[unsure] @ self.units.T)
-            similarity[unsure], found[unsure] = self._top(exact, np.arange(len(self.ids))[None])
+    def _top(self, similarity: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        best = _largest(np.rint(similarity * 10.0**TIE_DECIMALS) - self.candidates.tie_break[columns], self.k)
+        return np.take_along_axis(similarity, best, 1), np.take_along_axis(columns, best, 1)
+
+    def answers(self) -> pa.RecordBatch:
+        """The best eligible candidates of each query, once all pairs have been offered."""
+        queries, candidates = self.queries, self.candidates
+        exact = np.array([candidates.units[own] @ unit for own, unit in zip(self.listed, queries.units)])
+        similarity, found = self._top(np.where(np.isinf(self.scores), -np.inf, exact), self.listed)
+
+        rough_error = (queries.units.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        is_unsure = ~queries.is_blank & (similarity.min(axis=1) < self.scores.min(axis=1) + rough_error)
+        unsure = np.flatnonzero(is_unsure)
+        for asking in (unsure[run] for run in _runs(len(unsure), len(candidates))):
+            exact = self._without_ineligible(queries.units[asking] @ candidates.units.T, asking, slice(None))
+            similarity[asking], found[asking] = self._top(exact, np.arange(len(candidates))[None])
 
         is_eligible = np.isfinite(similarity)
-        asker, neighbor = np.nonzero(is_eligible)[0], found[is_eligible]
-        columns = [queries["id"].take(asker), self.ids.take(neighbor), similarity[is_eligible]]
-        return pa.record_batch([*columns, self.demand.take(neighbor)], schema=CANDIDATES)
+        asker, neighbors = np.nonzero(is_eligible)[0], candidates.rows.take(found[is_eligible])
+        columns = [queries.rows["id"].take(asker), neighbors["id"], similarity[is_eligible], neighbors["demand"]]
+        return pa.record_batch(columns, schema=CANDIDATES)
 
 
-def _by_tile_and_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def _compare(
+    queries: _Block, candidates: _Block, k: int, allows: Callable | None, both_ways: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """The answers to ``queries``. With ``both_ways``, the same products also answer ``candidates``."""
+    forward = _Shortlists(queries, candidates, k, allows)
+    backward = forward if queries is candidates else _Shortlists(candidates, queries, k, allows) if both_ways else None
+    for asking in _runs(len(queries), _CHUNK_SIDE):
+        for offered in _runs(len(candidates), _CHUNK_SIDE):
+            if backward is forward and offered.start > asking.start:
+                break
+            rough = queries.rough_units[asking] @ candidates.rough_units[offered].T
+            if backward and (backward is not forward or offered != asking):
+                backward.offer(rough.T.copy(), offered, asking)
+            forward.offer(rough, asking, offered)
+    yield forward.answers()
+    if backward and backward is not forward:
+        yield backward.answers()
+
+
+def _by_tile_and_role(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in filter(len, batches):
-        tile, asks = batch["tile"].to_numpy(), np.asarray(batch["asks"])
-        changes = np.flatnonzero((np.diff(tile) != 0) | np.diff(asks)) + 1
+        tile, role = batch["tile"].to_numpy(), batch["role"].to_numpy()
+        changes = np.flatnonzero(np.diff(tile) | np.diff(role)) + 1
         for start, end in pairwise([0, *changes, len(batch)]):
-            yield (tile[start], asks[start]), batch[start:end]
+            yield (tile[start], role[start]), batch[start:end]
 
 
 def search_tiles(
@@ -124,24 +164,37 @@ def search_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` best candidates in each tile, by rounded similarity and then lower id.
 
-    Rows arrive sorted by ``tile`` and ``asks``: first a tile's candidates, which are kept, and then
-    its queries, which stream past. ``allows`` compares a candidate's ``group`` with a query's.
+    Rows arrive sorted by ``tile`` and ``role``: first a tile's candidates, which are kept, and then
+    its queries. ``allows`` compares a candidate's ``group`` with a query's.
     """
     block_tile = block = None
-    for (tile, asks), pieces in groupby(_by_tile_and_side(batches), itemgetter(0)):
+    for (tile, role), pieces in groupby(_by_tile_and_role(batches), itemgetter(0)):
         parts = map(itemgetter(1), pieces)
-        if not asks:
-            block_tile, block = tile, _Block(parts, size, k, allows)
+        if role in (OFFERED, AMONG_THEMSELVES):
+            block_tile, block = tile, _Block(parts, size)
+            if role == AMONG_THEMSELVES:
+                yield from _compare(block, block, k, allows)
+        elif tile == block_tile and role == MUTUAL:
+            yield from _compare(_Block(parts, size), block, k, allows, both_ways=True)
         elif tile == block_tile:
-            yield from block.answers(parts)
+            for part in parts:
+                yield from _compare(_Block([part], size), block, k, allows)
 
 
 def search_batches(
     candidates: Iterator[pa.RecordBatch], queries: Broadcast, size: int, k: int, allows: Callable | None
 ) -> Iterator[pa.RecordBatch]:
-    """Like ``search_tiles``, with each batch of candidates as a tile for the same few ``queries``."""
+    """The ``k`` best of all a task's ``candidates`` for each of a few ``queries``."""
+    if not queries.value:
+        return
+    asking, best = _Block(queries.value, size), pa.RecordBatch.from_pylist([], CANDIDATES)
     for batch in filter(len, candidates):
-        yield from _Block([batch], size, k, allows).answers(queries.value)
+        found = pa.concat_batches([best, *_compare(asking, _Block([batch], size), k, allows)])
+        ids, neighbors, similarity = (found[name].to_numpy() for name in ("id", "neighbor_id", "similarity"))
+        order = np.lexsort([neighbors, -np.rint(similarity * 10.0**TIE_DECIMALS), ids])
+        rank = np.arange(len(order)) - np.searchsorted(ids[order], ids[order])
+        best = found.take(order[rank < k])
+    yield best
 
 
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.Array:

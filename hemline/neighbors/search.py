@@ -2,7 +2,8 @@
 
 Both sides are hashed into blocks by id, so no photo, however common, makes a block larger. A task
 multiplies one block of queries by one block of candidates and emits only k rows per query; pairs
-never become rows. An exact answer still has to weigh every pair, so when that is too much work,
+never become rows. A table that is searched against itself needs only half the tiles, each of which
+answers both ways. An exact answer still has to weigh every pair, so when that is too much work,
 ``hemline.neighbors.approximate`` has a drop-in replacement.
 """
 
@@ -10,7 +11,7 @@ import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, combinations_with_replacement, permutations
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.functions.literals import constant
 from hemline.functions.vectors import parse_embedding
-from hemline.neighbors.kernels import CANDIDATES, TIE_DECIMALS, search_batches, search_tiles
+from hemline.neighbors.kernels import (
+    AMONG_THEMSELVES,
+    ASKING,
+    CANDIDATES,
+    MUTUAL,
+    OFFERED,
+    TIE_DECIMALS,
+    search_batches,
+    search_tiles,
+)
 from hemline.operators.ranking import top_per_key
 from hemline.schema import EMBEDDING_SIZE
 from hemline.workspace import materialize
 
-# A task keeps one block of candidates in memory: at most 200 MB at 512 components.
+# A task keeps one block in memory, or two if it answers both ways: 200 MB each at 512 components.
 MAX_BLOCK_ROWS = 32_768
 # The pairs in one tile: enough to be worth a task, yet no more than a minute or two of work to lose.
 MIN_TILE_PAIRS = 8_000_000
@@ -32,8 +42,11 @@ MAX_TILE_PAIRS = 4_000_000_000
 # Up to this many queries, or 32 MB, go to a large corpus by broadcast, which spares it the shuffle.
 MAX_BROADCAST_QUERIES = 8_192
 
-_MIN_TILES, _MAX_TILES = 2, 2**31 - 1
+_MIN_TILES = 2
 _MAX_TASKS = 100_000
+# Folds and seasons get blocks of their own, as long as their numbers differ modulo this.
+_BANDS = 32
+_GRIDS = "array<array<struct<start:long,height:long,width:long,role:int>>>"
 
 
 class Eligibility(NamedTuple):
@@ -79,11 +92,18 @@ def without_surplus_copies(corpus: DataFrame, k: int, eligible: Eligibility) ->
     or k + 1 where one may be the query. However many products share a placeholder photo or have
     none, they are never all compared with each other.
     """
+    return _first_copies(corpus, k, eligible).drop("_photo", "_copy")
+
+
+def _photo_key(eligible: Eligibility) -> Column:
+    """What interchangeable products share: a 128-bit hash of the vector, and any fold or season."""
     group = [] if eligible.column == "id" else [eligible.column]
-    # The hash leads the key only because it sorts much faster than the vector.
-    hashed = corpus.withColumn("_hash", F.xxhash64("vector"))
-    first = top_per_key(hashed, ["_hash", "vector", *group], ["id"], k + 1, "_copy")
-    return materialize(first.drop("_hash", "_copy"))
+    return F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"), *group)
+
+
+def _first_copies(products: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
+    keyed = products.withColumn("_photo", _photo_key(eligible))
+    return materialize(top_per_key(keyed, ["_photo"], ["id"], k + 1, "_copy"))
 
 
 def _tile_pairs(all_pairs: int, cores: int) -> int:
@@ -136,29 +156,110 @@ def search_cells(
     into. A query may visit several cells, but a candidate lies in only one.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    tile_pairs = _tile_pairs(sum(n * m for n, m in sizes), cores)
+    all_pairs = sum(n * m for n, m in sizes)
+    tile_pairs = _tile_pairs(all_pairs, cores)
     grids = [_grid(n_queries, n_candidates, tile_pairs) for n_queries, n_candidates in sizes]
     *starts, n_tiles = accumulate((height * width for height, width in grids), initial=0)
-    if n_tiles > _MAX_TILES:
-        raise ValueError("Too many pairs to compare; use approximate_neighbors")
-    grid = constant(grids, "array<array<int>>")[F.col("cell")]
-    start, height, width = constant(starts, "array<int>")[F.col("cell")], grid[0], grid[1]
+    grid = constant(grids, "array<array<long>>")[F.col("cell")]
+    start, height, width = constant(starts, "array<long>")[F.col("cell")], grid[0], grid[1]
 
     def block(count: Column) -> Column:
-        return F.pmod(F.xxhash64("id"), count).cast("int")
+        return F.pmod(F.xxhash64("id"), count)
 
     # A query goes to one row of its cell's grid of tiles, and a candidate to one column.
     row = F.sequence(start + block(height) * width, start + (block(height) + 1) * width - 1)
     column = F.sequence(start + block(width), start + height * width - 1, width)
     shared = _member_columns(eligible)
-    asking = queries.select(F.explode(row).alias("tile"), F.lit(True).alias("asks"), *shared)
-    offered = corpus.select(F.explode(column).alias("tile"), F.lit(False).alias("asks"), *shared, "demand")
+    asking = queries.select(F.explode(row).alias("tile"), F.lit(ASKING).alias("role"), *shared)
+    offered = corpus.select(F.explode(column).alias("tile"), F.lit(OFFERED).alias("role"), *shared, "demand")
+    tiles = asking.unionByName(offered, allowMissingColumns=True)
+    n_tasks = min(n_tiles, _MAX_TASKS, max(cores, all_pairs // MIN_TILE_PAIRS))
+    return _search_tiles(tiles, n_tasks, _vector_size(queries), k, eligible)
+
+
+def _search_tiles(tiles: DataFrame, n_tasks: int, size: int, k: int, eligible: Eligibility) -> DataFrame:
+    dealt = tiles.repartitionById(n_tasks, (F.col("tile") % n_tasks).cast("int"))
+    return _apply_kernel(dealt.sortWithinPartitions("tile", "role"), search_tiles, size, k, eligible)
+
+
+class _Band(NamedTuple):
+    """The products whose fold or season has one remainder: how many, and their lowest and highest."""
+
+    number: int
+    n_rows: int
+    low: int
+    high: int
+
+    def may_choose_from(self, other: "_Band", eligible: Eligibility) -> bool:
+        """Whether any of the ``other`` band's products is eligible for any of this one's."""
+        if eligible.column == "id" or self.low < self.high or other.low < other.high:
+            return True
+        return bool(eligible.allows(other.low, self.low))
+
+
+def _meetings(bands: Sequence[_Band], eligible: Eligibility, cores: int) -> tuple[list[list[dict]], int]:
+    """For each band number, the grids of tiles that its products go to; and the tasks that all are worth.
+
+    Two bands meet in one grid, unless neither may choose from the other. A band meets itself in the upper
+    triangle of a grid. A grid's tiles are numbered from its ``start``.
+    """
+    all_pairs = sum(band.n_rows for band in bands) ** 2 // 2
+    block_rows = min(MAX_BLOCK_ROWS, math.isqrt(max(MIN_TILE_PAIRS, _tile_pairs(all_pairs, cores))))
+    grids, start = [[] for _ in range(_BANDS)], 0
+    for first, second in combinations_with_replacement(bands, 2):
+        if not first.may_choose_from(second, eligible):
+            first, second = second, first
+        if not first.may_choose_from(second, eligible):
+            continue
+        height, width = (math.ceil(band.n_rows / block_rows) for band in (first, second))
+        grid = {"start": start, "height": height, "width": width}
+        if first is second:
+            grids[first.number].append(grid | {"role": AMONG_THEMSELVES})
+            start += height * (height + 1) // 2
+        else:
+            grids[first.number].append(grid | {"role": MUTUAL if second.may_choose_from(first, eligible) else ASKING})
+            grids[second.number].append(grid | {"role": OFFERED})
+            start += height * width
+    return grids, max(1, min(start, _MAX_TASKS, max(cores, all_pairs // MIN_TILE_PAIRS)))
+
+
+def _search_among_themselves(products: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
+    """Search ``products`` against themselves, multiplying each pair once and no ineligible blocks."""
+    band = F.lit(0) if eligible.column == "id" else F.pmod(eligible.column, F.lit(_BANDS)).cast("int")
+    summary = products.groupBy(band.alias("band")).agg(F.count("*"), F.min(eligible.column), F.max(eligible.column))
+    cores = products.sparkSession.sparkContext.defaultParallelism
+    grids, n_tasks = _meetings(sorted(_Band(*row) for row in summary.collect()), eligible, cores)
+
+    own, other, role = F.col("own"), F.col("other"), F.col("role")
+    is_offered, in_triangle = role == OFFERED, role == AMONG_THEMSELVES
+    n_own, n_other = (F.when(is_offered, F.col(a)).otherwise(F.col(b)) for a, b in permutations(("width", "height")))
+    high, low = F.greatest(own, other), F.least(own, other)
+    tile = F.col("start") + (
+        F.when(in_triangle, F.shiftright(high * (high + 1), 1) + low)
+        .when(is_offered, other * F.col("width") + own)
+        .otherwise(own * F.col("width") + other)
+    )
+    role = F.when(in_triangle & (own < other), OFFERED).when(in_triangle & (own > other), MUTUAL).otherwise(role)
     tiles = (
-        asking.unionByName(offered, allowMissingColumns=True)
-        .repartitionById(min(n_tiles, _MAX_TASKS), "tile")
-        .sortWithinPartitions("tile", "asks")
+        products.select(*_member_columns(eligible), "demand", F.inline(constant(grids, _GRIDS)[band]))
+        .withColumn("own", F.pmod(F.xxhash64("id"), n_own))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_other - 1)))
+        .select(tile.alias("tile"), role.alias("role"), "id", "group", "vector", "demand")
     )
-    return _apply_kernel(tiles, search_tiles, _vector_size(queries), k, eligible)
+    return _search_tiles(tiles, n_tasks, _vector_size(products), k, eligible)
+
+
+def _search_distinct_photos(products: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
+    """``_search_among_themselves`` on each photo's first k + 1 products only.
+
+    The last of those is never its own neighbour, so its answer is also that of all further copies.
+    """
+    first = _first_copies(products, k, eligible)
+    found = materialize(_search_among_themselves(first, k, eligible))
+    stand_ins = first.where(F.col("_copy") == k + 1).select("_photo", F.col("id").alias("stand_in"))
+    further = products.select("id", _photo_key(eligible).alias("_photo")).join(stand_ins, "_photo")
+    copied = further.where(F.col("id") > F.col("stand_in")).join(found.withColumnRenamed("id", "stand_in"), "stand_in")
+    return found.unionByName(copied.select(found.columns))
 
 
 def _search_in_place(few_queries: DataFrame, corpus: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
@@ -173,7 +274,10 @@ def exact_neighbors(
 ) -> DataFrame:
     """A ``Search`` that misses nothing."""
     n_candidates = corpus.count()
-    n_queries = n_candidates if queries is corpus else queries.count()
+    if queries is corpus:
+        search = _search_distinct_photos if n_candidates > MAX_BLOCK_ROWS else _search_among_themselves
+        return search(corpus, k, eligible)
+    n_queries = queries.count()
     if n_candidates > MAX_BLOCK_ROWS:
         if n_queries <= MAX_BROADCAST_QUERIES:
             return _search_in_place(queries, corpus, k, eligible)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hemline.functions.vectors import has_direction
 from hemline.models.features import FeatureModel, model_inputs
 from hemline.models.forecaster import history_products
-from hemline.neighbors import approximate, search
+from hemline.neighbors import approximate, kernels, search
 from hemline.neighbors.approximate import approximate_neighbors
 from hemline.neighbors.folds import NeighborsByFold
 from hemline.neighbors.forecast import new_photos, past_photos, photo_plan, with_neighbor_features
@@ -65,7 +65,7 @@ def crowded(spark):
     "limits",
     [
         pytest.param({}, id="few tiles"),
-        pytest.param({"MAX_BLOCK_ROWS": 4}, id="broadcast queries"),
+        pytest.param({"MAX_BLOCK_ROWS": 4}, id="distinct photos"),
         pytest.param(
             {"MAX_BLOCK_ROWS": 4, "MAX_BROADCAST_QUERIES": 0, "MAX_TILE_PAIRS": 200, "_MAX_TASKS": 7},
             id="many tiles per task",
@@ -79,6 +79,30 @@ def test_exact_search_is_brute_force_however_it_is_divided(monkeypatch, crowded,
     assert_rows(found, _brute_force(crowded, 6, 5, eligible), 1e-12)
 
 
+@pytest.mark.parametrize("eligible", [OTHER_PRODUCTS, EARLIER_SEASONS])
+@pytest.mark.parametrize("few_queries", [0, 1_000])
+def test_a_search_between_two_tables_is_brute_force_too(monkeypatch, configure, crowded, eligible, few_queries):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(search, "MAX_BLOCK_ROWS", 20)
+    monkeypatch.setattr(search, "MAX_BROADCAST_QUERIES", few_queries)
+    found = exact_neighbors(crowded.select("*"), crowded, 5, eligible)
+    assert_rows(found, _brute_force(crowded, 6, 5, eligible), 1e-12)
+
+
+@pytest.mark.parametrize("block_rows", [60, 1_000])
+def test_blocks_may_be_multiplied_in_several_chunks(monkeypatch, crowded, block_rows):
+    monkeypatch.setattr(search, "MAX_BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(kernels, "_CHUNK_CELLS", 9 * kernels._CHUNK_SIDE)
+    found = exact_neighbors(crowded, crowded, 5, OTHER_PRODUCTS)
+    assert_rows(found, _brute_force(crowded, 6, 5, OTHER_PRODUCTS), 1e-12)
+
+
+def test_seasons_that_share_a_band_are_still_kept_apart(monkeypatch, crowded):
+    monkeypatch.setattr(search, "_BANDS", 3)
+    found = exact_neighbors(crowded, crowded, 5, EARLIER_SEASONS)
+    assert_rows(found, _brute_force(crowded, 6, 5, EARLIER_SEASONS), 1e-12)
+
+
 def test_tiles_may_span_arrow_batches(crowded, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     found = exact_neighbors(crowded, crowded, 5, OTHER_PRODUCTS)
@@ -182,12 +206,29 @@ def test_approximate_search_keeps_its_recall_on_photos_without_clusters(spark, c
     assert max(candidates for _, candidates in cell_sizes) < 200
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_the_approximate_queries_leave_out_unusable_photos(spark, request, folder):
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir", "awkward_dir"])
+def test_the_approximate_queries_search_cells_at_every_size(spark, request, folder, cell_sizes):
     data_dir = request.getfixturevalue(folder)
     past, new = past_photos(weekly_panel(spark, data_dir)), new_photos(new_products(spark, data_dir))
-    assert _recall(lookalikes.approx_similar_products(spark, data_dir), past, past, 512, 20) >= 0.9
-    assert _recall(lookalikes.approx_new_product_neighbors(spark, data_dir), new, past, 512, 20) >= 0.9
+    for query, asking in ((lookalikes.approx_similar_products, past), (lookalikes.approx_new_product_neighbors, new)):
+        cell_sizes.clear()
+        assert _recall(query(spark, data_dir), asking, past, 512, 20) >= 0.9
+        assert len(cell_sizes) > 1
+
+
+def test_the_approximate_search_copes_with_one_photo_or_none(spark):
+    for vectors in ([(1, 0)], [None], []):
+        new, past = _products(spark, [(1, 1)], 2), _products(spark, vectors, 2)
+        assert_rows(approximate_neighbors(new, past, 3), rows_of(exact_neighbors(new, past, 3)))
+
+
+def test_cells_are_fitted_once_and_saved_with_the_features(spark, tiny_dir, tmp_path, monkeypatch):
+    products = history_products(weekly_panel(spark, tiny_dir))
+    fitted = FeatureModel.fit(products, search=approximate_neighbors)
+    monkeypatch.delattr(approximate, "_fit_centres")
+    fitted.save(f"{tmp_path}/features")
+    restored = FeatureModel.load(spark, f"{tmp_path}/features", approximate_neighbors)
+    assert_rows(restored.transform(products), rows_of(fitted.transform(products)))
 
 
 @pytest.mark.parametrize("eligible", [OTHER_PRODUCTS, EARLIER_SEASONS])
