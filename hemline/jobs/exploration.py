@@ -38,8 +38,8 @@ def explore(
 
     Returns the report's index: each ``report_table`` and its ``n_rows``.
     """
-    panel = read_history(spark, history_path, dialect)
-    both = {"weekly_panel": panel, "new_products": read_catalogue(spark, catalogue_path, dialect)}
+    panel = read_history(spark, history_path, dialect, output_dir)
+    both = {"weekly_panel": panel, "new_products": read_catalogue(spark, catalogue_path, dialect, output_dir)}
 
     def table(name: str) -> DataFrame:
         if name in _PROFILES_OF_BOTH:

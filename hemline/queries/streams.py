@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.numbers import total
-from hemline.sources.tables import stream_table, weekly_panel
+from hemline.sources.tables import read_table, stream_table, weekly_panel
 from hemline.streaming import aggregates
 from hemline.streaming.forecasts import start_photo_forecasts
 from hemline.streaming.ingest import read_ingested, start_line_ingest
@@ -15,9 +15,7 @@ from hemline.workspace import scratch_path
 def stream_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the rows, files, demand and sales that continuous loading has accepted."""
     folder = scratch_path(spark, "ingest")
-    # An export's lines may lie in any part of the table, so the parts must not arrive separately.
-    lines = stream_table(spark, data_dir, "panel_csv_lines", files_per_batch=None)
-    start_line_ingest(lines, folder).awaitTermination()
+    start_line_ingest(read_table(spark, data_dir, "panel_csv_lines"), folder).awaitTermination()
     accepted = read_ingested(spark, folder).accepted
     return accepted.groupBy("id").agg(
         F.count("*").alias("n_rows"),

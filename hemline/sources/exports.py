@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from hemline.functions.numbers import finite
 from hemline.operators.lookup import Lookup
-from hemline.sources.folders import publishing
+from hemline.sources.folders import exists, publishing, write_json
 
 SKIPPED, ACCEPTED = "skipped", "accepted"
 MALFORMED, BAD_VALUE, NO_ID = "malformed", "bad_value", "no_id"
@@ -31,6 +31,7 @@ VERDICTS = (SKIPPED, MALFORMED, BAD_VALUE, NO_ID, ACCEPTED)
 
 MISSING_MARK = "NA"
 
+_WRITTEN_MARK = "_export.json"
 _BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 # One field and its closing semicolon, each match starting where the one before ended.
@@ -44,7 +45,8 @@ class Dialect:
     """How the values of an export are spelled.
 
     ``trim`` drops spaces and tabs around every value. In a ``lossless`` export a quoted field is
-    always text, even if empty or 'NA', and numbers may have exponents.
+    always text, even if empty or 'NA', and may hold line breaks; numbers may have exponents; and
+    the selling dates are ISO dates.
     """
 
     decimal_mark: str
@@ -101,7 +103,10 @@ def _typed(text: Column, data_type: DataType, dialect: Dialect) -> Column:
 
 
 def _file_layouts(lines: DataFrame, columns: StructType, dialect: Dialect) -> Lookup:
-    """Per file: its ``header``, its ``width``, and the ``places`` of the declared columns."""
+    """Per file: its ``header``, its ``width``, and the ``places`` of the declared columns.
+
+    A header in which a quote stays open has no width, so no line fits it.
+    """
     headers = (
         lines.where(F.col("line_no") == 1)
         .groupBy("file_name")
@@ -111,9 +116,8 @@ def _file_layouts(lines: DataFrame, columns: StructType, dialect: Dialect) -> Lo
     places = F.array(*(F.array_position("names", name.lower()) - 1 for name in columns.names))
     layouts = (
         _with_values(headers, "header", dialect)
-        .where(F.col("values").isNotNull())
         .withColumn("names", names)
-        .withColumns({"width": F.size("names"), "places": places.cast("array<int>")})
+        .withColumns({"width": F.array_size("names"), "places": places.cast("array<int>")})
         .select("file_name", "header", "width", "places")
     )
     return Lookup.of(layouts, "file_name")
@@ -180,7 +184,7 @@ def write_export(table: DataFrame, path: str) -> None:
 
     The result is a folder of part files, each with a header. All text is quoted and nulls are not,
     a difference that Spark's CSV writer cannot make. The ``WRITTEN_EXPORT`` dialect thus reads it
-    back exactly, as long as no text holds a line break.
+    back exactly, and a marker file tells readers to use it.
     """
     header = ";".join("ID" if name == "id" else name for name in table.columns)
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
@@ -190,3 +194,9 @@ def write_export(table: DataFrame, path: str) -> None:
         lines = table.sparkSession.range(1, numPartitions=1).select(F.lit(header))
     with publishing(table.sparkSession, path) as staging:
         lines.write.option("maxRecordsPerFile", 0).text(staging)
+        write_json(table.sparkSession, f"{staging}/{_WRITTEN_MARK}", {"columns": dict(table.dtypes)})
+
+
+def is_written_export(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_export`` made the folder at ``path``."""
+    return exists(spark, f"{path}/{_WRITTEN_MARK}")

@@ -6,18 +6,23 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from hemline.operators.ranking import top_per_key
-from hemline.schema import CATALOGUE_EXPORT, HISTORY_EXPORT
-from hemline.sources.exports import ACCEPTED, NO_ID, SKIPPED, Dialect, judge_lines
-from hemline.sources.folders import exists, holds_parquet
-from hemline.sources.lines import read_lines
+from hemline.schema import CATALOGUE_EXPORT, HISTORY_EXPORT, PHASE_DATES
+from hemline.sources.exports import (
+    ACCEPTED,
+    NO_ID,
+    SKIPPED,
+    WRITTEN_EXPORT,
+    Dialect,
+    is_written_export,
+    judge_lines,
+)
+from hemline.sources.folders import exists, holds_parquet, next_version, publishing, write_json
+from hemline.sources.lines import read_lines, read_records
 from hemline.sources.tables import publish_tables, with_finite_numbers
-from hemline.workspace import scratch_path
-
-# Beyond this share of unreadable lines, the export is taken to be in another dialect.
-MAX_REJECTED_SHARE = 0.25
+from hemline.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +43,7 @@ def load_lines(
 ) -> Load:
     """Publish ``<path>/accepted`` and ``<path>/rejected`` together, parsing each line once.
 
-    ``keep`` names the verdicts that make a row. An accepted row's ``row_id`` is its ``line_id``.
+    ``keep`` names the verdicts that make a row. A row without a ``row_id`` gets its ``line_id``.
     """
     spark, verdict = lines.sparkSession, F.col("verdict")
     is_kept = verdict.isin(*keep)
@@ -48,9 +53,9 @@ def load_lines(
         .withColumn("line_text", F.when(~is_kept, F.col("line_text")))
         .persist()
     )
-    accepted = judged.where(is_kept).select(
-        F.col("line_id").alias("row_id"), "file_name", *columns.names
-    )
+    row_id = F.coalesce("row_id", "line_id") if "row_id" in columns.names else F.col("line_id")
+    values = (name for name in columns.names if name != "row_id")
+    accepted = judged.where(is_kept).select(row_id.alias("row_id"), "file_name", *values)
     rejected = judged.where(~is_kept).select(
         "file_name", "line_no", verdict.alias("reason"), "line_text"
     )
@@ -68,39 +73,79 @@ def _read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFr
     return with_finite_numbers(stored.withColumns(absent))
 
 
-def _read_input(
+def _load_export(
     spark: SparkSession, path: str, columns: StructType, dialect: Dialect, keep: Sequence[str]
-) -> DataFrame:
+) -> Load:
+    """CSV files parsed into scratch tables. A cleaned export is recognised, whatever ``dialect`` says."""
+    dialect = WRITTEN_EXPORT if is_written_export(spark, path) else dialect
+    if dialect.lossless:
+        typed = [StructField(f.name, DateType()) if f.name in PHASE_DATES else f for f in columns]
+        numbered = [StructField("row_id", LongType())] if columns is HISTORY_EXPORT else []
+        columns = StructType(numbered + typed)
+    lines = read_records(spark, path) if dialect.lossless else read_lines(spark, path)
+    return load_lines(lines, columns, dialect, scratch_path(spark, "input"), keep)
+
+
+def set_aside_folder(output: str, input_name: str) -> str:
+    """Where a job that writes to ``output`` accounts, in a new version per run, for one CSV input."""
+    return f"{output.rstrip('/')}_set_aside/{input_name}"
+
+
+def _account_for(path: str, used: DataFrame, input_name: str, beside: str | None, **unused: DataFrame) -> None:
+    """Publish the ``unused`` rows of an export with their counts, or fail if they would be lost unseen."""
+    spark = used.sparkSession
+    counts = {f"n_{name}": rows.count() for name, rows in {"used": used, **unused}.items()}
+    problem = ", ".join(f"{counts[f'n_{name}']} lines of {path} are {name}" for name in unused if counts[f"n_{name}"])
+    if beside is not None:
+        report = next_version(spark, set_aside_folder(beside, input_name))
+        with publishing(spark, report) as staging:
+            for name, rows in unused.items():
+                rows.write.parquet(f"{staging}/{name}")
+            write_json(spark, f"{staging}/counts.json", {"input": path, **counts})
+        problem = problem and f"{problem}; see {report}"
+    if counts.get("n_unreadable", 0) > counts["n_used"]:
+        raise ValueError(f"{problem}. That is most of them: is the decimal mark the right one?")
+    if problem and beside is None:
+        raise ValueError(f"{problem}, and there is no output beside which to keep them")
+    if problem:
+        log.warning(problem)
+
+
+def _is_parquet(spark: SparkSession, path: str) -> bool:
     if not exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
-    if holds_parquet(spark, path):
-        return _read_parquet(spark, path, columns)
-    typed_path = scratch_path(spark, "input")
-    load = load_lines(read_lines(spark, path), columns, dialect, typed_path, keep)
-    if n_rejected := load.rejected.count():
-        problem = f"{n_rejected} lines of {path} are unreadable; see {typed_path}/rejected"
-        if n_rejected > MAX_REJECTED_SHARE * (n_rejected + load.accepted.count()):
-            raise ValueError(f"{problem}. Is its decimal mark '{dialect.decimal_mark}'?")
-        log.warning(problem)
-    return load.accepted.drop("file_name")
+    return holds_parquet(spark, path)
 
 
-def read_history(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """The weekly history in a Parquet table, a CSV file or a folder of CSV files.
+def read_history(spark: SparkSession, path: str, dialect: Dialect, beside: str | None = None) -> DataFrame:
+    """The weekly history in a Parquet table, a CSV file, a folder of CSV files or a cleaned export.
 
-    CSV is parsed once into a scratch table, with each line's position as its ``row_id``. Rows
-    without an id are kept. Unreadable lines are set aside with a warning, or fail the read if they
-    are too many to be accidents.
+    CSV is parsed once into a scratch table, with each line's position as its ``row_id`` unless it has
+    one. Rows without an id are kept. Unreadable lines are published with their count in the
+    ``set_aside_folder`` of the output ``beside``; without an output they fail the read.
     """
-    rows = _read_input(spark, path, HISTORY_EXPORT, dialect, keep=(ACCEPTED, NO_ID))
-    if "row_id" not in rows.columns:
-        raise ValueError(f"{path} needs a unique row_id, to say which of a product's rows is first")
-    return rows
+    if _is_parquet(spark, path):
+        rows = _read_parquet(spark, path, HISTORY_EXPORT)
+        if "row_id" not in rows.columns:
+            raise ValueError(f"{path} needs a unique row_id, to say which of a product's rows is first")
+        return rows
+    load = _load_export(spark, path, HISTORY_EXPORT, dialect, keep=(ACCEPTED, NO_ID))
+    _account_for(path, load.accepted, "history", beside, unreadable=load.rejected)
+    return load.accepted.drop("file_name")
 
 
-def read_catalogue(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """The catalogue, read like the history. Where exports repeat a product, its first line counts."""
-    rows = _read_input(spark, path, CATALOGUE_EXPORT, dialect, keep=(ACCEPTED,))
-    if "row_id" not in rows.columns:
-        return rows
-    return top_per_key(rows, ["id"], ["row_id"], 1, "_copy").drop("row_id", "_copy")
+def read_catalogue(spark: SparkSession, path: str, dialect: Dialect, beside: str | None = None) -> DataFrame:
+    """The catalogue, read like the history.
+
+    Where exports repeat a product, its first line counts and the others are set aside as ``repeated``.
+    """
+    if _is_parquet(spark, path):
+        rows, unreadable = _read_parquet(spark, path, CATALOGUE_EXPORT), {}
+        if "row_id" not in rows.columns:
+            return rows
+    else:
+        rows, rejected = _load_export(spark, path, CATALOGUE_EXPORT, dialect, keep=(ACCEPTED,))
+        unreadable = {"unreadable": rejected}
+    first = materialize(top_per_key(rows, ["id"], ["row_id"], 1, "_copy"))
+    _account_for(path, first, "catalogue", beside, **unreadable, repeated=rows.join(first, "row_id", "left_anti"))
+    return first.drop("row_id", "file_name", "_copy")

@@ -1,4 +1,4 @@
-"""Text files as a table of numbered lines."""
+"""Text files as a table of numbered lines, or of records whose quoted fields span lines."""
 
 from os.path import commonprefix
 
@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.operators.lookup import Lookup
-from hemline.operators.ranking import with_running_total
+from hemline.operators.ranking import with_position, with_running_total
 from hemline.workspace import materialize
 
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_PLAIN_OR_QUOTED = rf'(?:"{_INSIDE_QUOTES}"|[^";]*+)'
+# A line that could begin inside quotes: they stay open, or close at the end of their field.
+_CONTINUATION = rf'\A{_INSIDE_QUOTES}(?:"(?:;{_PLAIN_OR_QUOTED})*(?:\r?|;"{_INSIDE_QUOTES}))?\z'
+
 
 def _file_name(splits: DataFrame) -> Column:
     """Each ``uri`` below the folder that all have in common, so that no two files share a name."""
@@ -18,16 +23,17 @@ def _file_name(splits: DataFrame) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None = None) -> DataFrame:
     """The lines of UTF-8 text files: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     ``line_no`` counts within a file from 1, and ``line_id`` from 0 through all files in name order.
     Large files are read in parallel splits, which are then numbered from their line counts.
+    Lines end at ``line_end`` or, by default, at any of LF, CR and CRLF.
     """
     split = F.expr("struct(_metadata.file_path AS uri, _metadata.file_block_start AS start) AS split")
     serial = F.monotonically_increasing_id().alias("serial")
     # Stored, because a second scan could split the files differently.
-    lines = materialize(spark.read.text(paths).select(split, serial, "value"))
+    lines = materialize(spark.read.text(paths, lineSep=line_end).select(split, serial, "value"))
     splits = materialize(
         lines.groupBy("split")
         .agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
@@ -44,3 +50,37 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         (F.col("last_line_no") - lines_after).alias("line_no"),
         F.col("value").alias("line_text"),
     )
+
+
+def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Like ``read_lines`` for semicolon CSV, with the lines of a quoted field joined under the first's number.
+
+    Only lines that could go on inside quotes are ever joined to the one before, so a stray quote spoils
+    its own record and not the rest of the file. Other lines are not shuffled.
+    """
+    lines, text = read_lines(spark, paths, line_end="\n"), F.col("line_text")
+    is_odd = F.regexp_count(text, F.lit('"')) % 2 == 1
+    if not lines.where(is_odd).isEmpty():
+        may_continue = (F.col("line_no") > 1) & text.rlike(_CONTINUATION)
+        broken = lines.where(is_odd | may_continue).withColumns({"odd": is_odd.cast("int"), "goes_on": may_continue})
+        lines = lines.where(~is_odd & ~may_continue).unionByName(_joined(materialize(broken)))
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("line_text", without_return)
+
+
+def _joined(broken: DataFrame) -> DataFrame:
+    """Join each line that ``goes_on`` to the line before it, if an ``odd`` number of quotes is open there."""
+    ranked = with_position(broken, "position", [], ["line_id"])
+    ranked = with_running_total(ranked, "n_fresh", (~F.col("goes_on")).cast("int"), [], ["line_id"])
+    # Constant within a run of neighbouring lines of which only the first must start a record.
+    runs = ranked.withColumn("run", F.col("line_id") - F.col("position") + F.col("n_fresh"))
+    runs = with_running_total(runs, "n_odd", F.col("odd"), ["run"], ["line_id"])
+    starts_record = 1 - (F.col("n_odd") - F.col("odd")) % 2
+    first_numbers = (F.min(name).alias(name) for name in ("line_id", "line_no"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    return (
+        with_running_total(runs, "record", starts_record, ["run"], ["line_id"])
+        .groupBy("file_name", "run", "record")
+        .agg(*first_numbers, F.array_join(in_order, "\n").alias("line_text"))
+        .drop("run", "record")
+    )

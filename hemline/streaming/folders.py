@@ -80,7 +80,7 @@ def follow_catalogue(
 ) -> StreamingQuery:
     """Forecast new products from their look-alikes as Parquet files of them land."""
     arrivals = stream_folder(spark, products_dir, NEW_PRODUCTS)
-    panel = read_history(spark, history_path, dialect)
+    panel = read_history(spark, history_path, dialect, output_dir)
     return start_photo_forecasts(arrivals, panel, output_dir, every)
 
 
@@ -95,5 +95,5 @@ def follow_forecast_log(
 ) -> StreamingQuery:
     """Keep each model's inventory score current as Parquet files of its forecasts land."""
     log = stream_folder(spark, log_dir, PAST_FORECASTS)
-    panel = read_history(spark, history_path, dialect)
+    panel = read_history(spark, history_path, dialect, output_dir)
     return aggregates.start_forecast_scores(log, panel, output_dir, every)

@@ -1,23 +1,43 @@
-"""Loading a stream of export lines, and reading what continuous loading has published."""
+"""Loading a table of export lines in resumable steps, and reading what continuous loading has published."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.schema import HISTORY_EXPORT
 from hemline.sources.exports import DECIMAL_COMMA, Dialect
+from hemline.sources.folders import exists, publishing
 from hemline.sources.ingest import Load, load_lines
+from hemline.sources.tables import file_stream
 from hemline.streaming.sinks import read_appended, start_publishing
 
+LINES_PER_BATCH = 20_000_000
+
 
 def start_line_ingest(
-    lines: DataFrame, folder: str, every: str | None = None, dialect: Dialect = DECIMAL_COMMA
+    lines: DataFrame, folder: str, dialect: Dialect = DECIMAL_COMMA, lines_per_batch: int = LINES_PER_BATCH
 ) -> StreamingQuery:
-    """Load a stream of history lines in which each file arrives whole, within one micro-batch."""
-
-    def publish(batch: DataFrame, _number: int, path: str) -> None:
-        load_lines(batch, HISTORY_EXPORT, dialect, path)
-
-    return start_publishing(lines, folder, publish, every)
+    """Load a table of history lines as a stream of whole exports; a restart goes on where it stopped.
+
+    An export's lines may lie anywhere in the table. So the first start deals the exports into lots of
+    about ``lines_per_batch`` lines, without a shuffle. The stream takes one lot's ticket per micro-batch.
+    """
+    spark, backlog = lines.sparkSession, f"{folder}/backlog"
+    if not exists(spark, backlog):
+        n_lots = max(1, math.ceil(lines.count() / lines_per_batch))
+        with publishing(spark, backlog) as staging:
+            lot = F.pmod(F.xxhash64("file_name"), F.lit(n_lots))
+            lines.withColumn("lot", lot).write.partitionBy("lot").parquet(f"{staging}/lines")
+            spark.range(n_lots, numPartitions=n_lots).toDF("lot").write.parquet(f"{staging}/tickets")
+    stored = spark.read.schema(f"{lines.schema.toDDL()}, lot long").parquet(f"{backlog}/lines")
+
+    def publish(tickets: DataFrame, _number: int, path: str) -> None:
+        lots = [ticket.lot for ticket in tickets.collect()]
+        load_lines(stored.where(F.col("lot").isin(lots)).drop("lot"), HISTORY_EXPORT, dialect, path)
+
+    return start_publishing(file_stream(spark, "lot long", 1).parquet(f"{backlog}/tickets"), folder, publish)
 
 
 def read_ingested(spark: SparkSession, folder: str) -> Load:

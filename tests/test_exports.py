@@ -1,6 +1,7 @@
 """Reading and writing semicolon CSV files. The corrupt lines are made up for the tests."""
 
 import csv
+import json
 import logging
 from datetime import date
 from itertools import product
@@ -9,10 +10,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from hemline.jobs import preparation
+from hemline.models.weekly import weekly_rows
 from hemline.operators.cleaning import SPARSE_ATTRIBUTES
 from hemline.sources.exports import DECIMAL_COMMA, DECIMAL_POINT, WRITTEN_EXPORT, judge_lines, write_export
 from hemline.sources.ingest import load_lines, read_catalogue, read_history
-from hemline.sources.lines import read_lines
+from hemline.sources.lines import read_lines, read_records
 from hemline.sources.tables import input_paths, read_table, small_table
 from tests.support import assert_rows, rows_of, table
 
@@ -93,13 +95,52 @@ def test_catalogue_fields_are_trimmed_and_unnamed_columns_dropped(spark, tmp_pat
     assert rows_of(load.rejected, "line_no", "reason") == [(4, "bad_value")]
 
 
-def test_a_job_is_warned_of_a_few_bad_lines_and_stopped_by_many(spark, tmp_path, caplog):
-    folder = _folder(tmp_path, {"h.csv": "ID;price\n1;1,5\n2;2,5\n;3,5\n4;4,5\n5\n"})
+def test_a_job_keeps_unreadable_and_repeated_lines_beside_its_output(spark, tmp_path, caplog):
+    folder = _folder(tmp_path, {"c.csv": "ID;price\n1;1.5\n2;2.5\n1;3.5\n5\n"})
     with caplog.at_level(logging.WARNING):
-        assert read_history(spark, folder, DECIMAL_COMMA).count() == 4
-    assert "1 lines" in caplog.text
+        assert preparation.export_clean_catalogue(spark, folder, f"{tmp_path}/out").count() == 2
+    report = tmp_path / "out_set_aside" / "catalogue" / "v000001"
+    counts = json.loads((report / "counts.json").read_text())
+    assert counts == {"input": folder, "n_used": 2, "n_unreadable": 1, "n_repeated": 1}
+    assert rows_of(spark.read.parquet(f"{report}/unreadable")) == [("c.csv", 5, "malformed", "5")]
+    assert rows_of(spark.read.parquet(f"{report}/repeated"), "id", "price") == [(1, 3.5)]
+    assert str(report) in caplog.text
+
+
+def test_a_read_fails_rather_than_lose_lines_unseen_or_lose_most(spark, tmp_path):
+    folder = _folder(tmp_path, {"h.csv": "ID;price\n1;1,5\n2;2,5\n;3,5\n4;4,5\n5\n"})
+    with pytest.raises(ValueError, match="1 lines .* no output"):
+        read_history(spark, folder, DECIMAL_COMMA)
     with pytest.raises(ValueError, match="decimal mark"):
-        read_history(spark, folder, DECIMAL_POINT)
+        read_history(spark, folder, DECIMAL_POINT, beside=f"{tmp_path}/out")
+
+
+def test_copies_of_a_header_with_an_open_quote_are_skipped(spark):
+    lines = [{"file_name": "h", "line_no": n, "line_text": text} for n, text in enumerate(['"id', "1", '"id'], 1)]
+    judged = judge_lines(table(spark, "panel_csv_lines", lines), StructType.fromDDL("id long"), DECIMAL_COMMA)
+    assert rows_of(judged, "line_no", "verdict") == [(1, "skipped"), (2, "malformed"), (3, "skipped")]
+
+
+def test_line_breaks_survive_an_export_even_across_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    texts = ["".join(some) for length in range(5) for some in product('a;"\n\r', repeat=length)]
+    rows = [(key, *pair) for key, pair in enumerate(zip(texts, texts[100:] + texts[:100]))]
+    frame = small_table(spark, rows, "id long, fabric string, moment string")
+    write_export(frame.repartition(2), f"{tmp_path}/export")
+    assert rows_of(read_catalogue(spark, f"{tmp_path}/export", DECIMAL_POINT), *frame.columns) == rows
+
+
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
+    folder = _folder(tmp_path, {"c.csv": 'ID;fabric\r\n1;"cut\r\n2;"a"\r\n3;"b\r\nc"\r\n4;NA\r\n'})
+    records = [(1, "ID;fabric"), (2, '1;"cut'), (3, '2;"a"'), (4, '3;"b\r\nc"'), (6, "4;NA")]
+    assert rows_of(read_records(spark, folder), "line_no", "line_text") == records
+
+
+def test_the_weekly_models_get_the_same_rows_from_a_cleaned_export(spark, tiny_dir, tmp_path):
+    history = input_paths(tiny_dir).history
+    preparation.export_clean_history(spark, history, f"{tmp_path}/clean")
+    raw, reloaded = (weekly_rows(read_history(spark, path, DECIMAL_POINT)) for path in (history, f"{tmp_path}/clean"))
+    assert rows_of(reloaded) == rows_of(raw) != []
 
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
@@ -153,7 +194,8 @@ def test_sparse_attributes_leave_both_tables(spark, sample_dir, tmp_path):
 
 def test_a_product_that_a_catalogue_export_repeats_is_read_once(spark, tmp_path):
     folder = _folder(tmp_path, {"1.csv": "ID;price\n1;9.95\n2;5\n1;7\n", "2.csv": "ID;price\n2;6\n"})
-    assert rows_of(read_catalogue(spark, folder, DECIMAL_POINT), "id", "price") == [(1, 9.95), (2, 5)]
+    catalogue = read_catalogue(spark, folder, DECIMAL_POINT, beside=f"{tmp_path}/out")
+    assert rows_of(catalogue, "id", "price") == [(1, 9.95), (2, 5)]
 
 
 def test_a_stored_history_may_lack_attributes_but_not_its_row_order(spark, tmp_path):

@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hemline.queries import streams_sql
-from hemline.sources.tables import input_paths
-from hemline.streaming import aggregates, folders, sinks
+from hemline.schema import HISTORY_EXPORT
+from hemline.sources.exports import DECIMAL_COMMA
+from hemline.sources.tables import input_paths, read_table
+from hemline.streaming import aggregates, folders, ingest, sinks
 from hemline.streaming.ingest import read_ingested
 from hemline.streaming.sinks import read_appended, read_current
 from tests.support import assert_matches_sql, rows_of
@@ -107,6 +109,24 @@ def test_each_export_is_loaded_once_whatever_its_name_and_age(spark, inbox, outp
     assert rows_of(rejected) == [("week [1].csv", 3, "bad_value", "2;x")]
 
 
+def test_a_stopped_load_of_a_lines_table_redoes_only_its_open_batch(spark, sample_dir, output, monkeypatch):
+    lines, load_lines, loaded = read_table(spark, sample_dir, "panel_csv_lines"), ingest.load_lines, []
+
+    def stop_at_the_second(batch, columns, dialect, path):
+        loaded.append(path.rsplit("=", 1)[1])
+        if len(loaded) == 2:
+            raise InterruptedError
+        load_lines(batch, columns, dialect, path)
+
+    monkeypatch.setattr(ingest, "load_lines", stop_at_the_second)
+    with pytest.raises(StreamingQueryException):
+        ingest.start_line_ingest(lines, output, lines_per_batch=lines.count() // 3 + 1).awaitTermination()
+    ingest.start_line_ingest(lines, output).awaitTermination()
+    assert loaded == ["0", "1", "1", "2"]
+    at_once = load_lines(lines, HISTORY_EXPORT, DECIMAL_COMMA, f"{output}-at-once")
+    assert list(map(rows_of, read_ingested(spark, output))) == list(map(rows_of, at_once))
+
+
 def test_a_polling_query_picks_up_files_while_it_runs(spark, awkward_dir, inbox, output):
     query = folders.follow_product_totals(spark, str(inbox), output, every="100 milliseconds")
     try:
