@@ -25,7 +25,7 @@ from hemline.models.forecaster import NotTrainedError
 from hemline.neighbors.approximate import approximate_neighbors
 from hemline.neighbors.search import exact_neighbors
 from hemline.session import build_session
-from hemline.sources.exports import DECIMAL_COMMA, DECIMAL_POINT
+from hemline.sources.exports import DECIMAL_COMMA, DECIMAL_POINT, WRITTEN_EXPORT
 from hemline.streaming import folders
 
 COMMANDS: dict[str, Callable] = {
@@ -54,6 +54,8 @@ COMMANDS: dict[str, Callable] = {
     "weekly-tree": weekly_models.select_tree,
     "weekly-study": weekly_models.compare_weekly_models,
     "weekly-forecast": weekly_models.forecast_weekly_demand,
+    "weekly-forecast-tree": weekly_models.forecast_with_tuned_tree,
+    "weekly-forecast-linear": weekly_models.forecast_with_linear_model,
     "follow-exports": folders.follow_exports,
     "follow-totals": folders.follow_product_totals,
     "follow-series": folders.follow_category_series,
@@ -62,7 +64,7 @@ COMMANDS: dict[str, Callable] = {
 }
 
 _NAMED_VALUES = {
-    "dialect": {"decimal-comma": DECIMAL_COMMA, "decimal-point": DECIMAL_POINT},
+    "dialect": {"decimal-comma": DECIMAL_COMMA, "decimal-point": DECIMAL_POINT, "cleaned": WRITTEN_EXPORT},
     "search": {"exact": exact_neighbors, "approximate": approximate_neighbors},
 }
 
@@ -76,7 +78,10 @@ _HELP = {
     "data_dir": "folder with the Parquet tables that hemline.schema declares",
     "load_name": "name by which a repeat of this load is recognised",
     "plans": "a folder of plans, or plan files with the base first",
-    "dialect": "how CSV input spells numbers",
+    "dialect": "how CSV input spells numbers; folders written by the clean- commands are recognised",
+    "forecast_log": "Parquet table of earlier models' out-of-fold forecasts, to use as further inputs",
+    "dense": "write one 0/1 column per indicator",
+    "depth": "levels of each tree",
     "search": "how look-alikes are found",
     "share": "share of the products to hold out",
     "exact": "hold out exactly that share, instead of deciding for each product alone",

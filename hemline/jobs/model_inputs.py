@@ -36,8 +36,8 @@ def export_features(
     Beside ``training`` and ``catalogue`` go the ``fitted`` state and ``inputs.json``, which names
     the columns that a model may learn from.
     """
-    new = catalogue_products(read_catalogue(spark, catalogue_path, dialect))
-    past = history_products(read_history(spark, history_path, dialect))
+    new = catalogue_products(read_catalogue(spark, catalogue_path, dialect, output_path))
+    past = history_products(read_history(spark, history_path, dialect, output_path))
     features, training = FeatureModel.fit_transform(past, search=search)
     with publishing(spark, output_path) as staging:
         training.write.parquet(f"{staging}/training")
@@ -53,15 +53,20 @@ def export_indicators(
     catalogue_path: str,
     output_path: str,
     *,
+    dense: bool = False,
     dialect: Dialect = DECIMAL_POINT,
 ) -> dict[str, DataFrame]:
-    """Write both tables with colour channels and category indicators, and the indicators' names."""
-    panel = read_history(spark, history_path, dialect)
+    """Write both tables with colour channels and category indicators, and the indicators' names.
+
+    Indicators are a list of active positions or, if ``dense``, one 0/1 column each.
+    """
+    panel = read_history(spark, history_path, dialect, output_path)
+    catalogue = read_catalogue(spark, catalogue_path, dialect, output_path)
     encoder = OneHotEncoder.fit(panel)
     tables = {
-        "history": indicator_table(panel, encoder),
-        "catalogue": indicator_table(read_catalogue(spark, catalogue_path, dialect), encoder),
-        "names": encoder.names(),
+        "history": indicator_table(panel, encoder, dense),
+        "catalogue": indicator_table(catalogue, encoder, dense),
+        "names": encoder.wide_names() if dense else encoder.names(),
     }
     return publish_tables(spark, output_path, tables)
 
@@ -78,7 +83,7 @@ def export_wide_design(
     spark: SparkSession, history_path: str, output_path: str, *, dialect: Dialect = DECIMAL_POINT
 ) -> WideDesign:
     """Write one row per product with raw categories and a column for every photo component."""
-    wide = spread_embedding(design_table(past_products(read_history(spark, history_path, dialect))))
+    wide = spread_embedding(design_table(past_products(read_history(spark, history_path, dialect, output_path))))
     texts, numbers = inputs_by_type(wide)
     with publishing(spark, output_path) as staging:
         wide.write.parquet(staging)

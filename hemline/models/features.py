@@ -9,13 +9,15 @@ from hemline.functions.calendar import calendar_columns
 from hemline.functions.colors import color_flag_columns, rgb_columns
 from hemline.functions.reach import reach_columns
 from hemline.functions.vectors import or_zeros, parse_embedding
+from hemline.models.extra_inputs import chosen_extras, extra_names
+from hemline.neighbors.approximate import CellIndex, approximate_neighbors
 from hemline.neighbors.forecast import FEATURE_NEIGHBORS, with_neighbor_features
-from hemline.neighbors.search import Search, exact_neighbors
+from hemline.neighbors.search import OTHER_PRODUCTS, Search, exact_neighbors
 from hemline.operators.cleaning import with_phase_dates
 from hemline.operators.encoders import LABEL_ENCODED, LabelEncoder, OneHotEncoder
 from hemline.operators.levels import LevelTable
 from hemline.schema import CATEGORICALS, EMBEDDING_SIZE, PHASE_DATES
-from hemline.sources.folders import read_json, write_json
+from hemline.sources.folders import exists, read_json, write_json
 
 # Columns that describe a product or its outcome but must never be learned from.
 NOT_INPUTS = ("id", "id_season", "demand_total")
@@ -53,13 +55,17 @@ class FeatureModel:
     corpus: DataFrame
     k: int = FEATURE_NEIGHBORS
     search: Search = exact_neighbors
+    extras: tuple[str, ...] = ()
 
     @classmethod
     def fit(
         cls, products: DataFrame, k: int = FEATURE_NEIGHBORS, search: Search = exact_neighbors
     ) -> "FeatureModel":
-        """Learn from products with a known ``demand``."""
-        return cls(LabelEncoder.fit(products), products.select("id", "vector", "demand"), k, search)
+        """Learn from products with a known ``demand``. An approximate search fits its cells once, here."""
+        corpus = products.select("id", "vector", "demand")
+        if search is approximate_neighbors:
+            search = CellIndex.fit(corpus, corpus, k, OTHER_PRODUCTS)
+        return cls(LabelEncoder.fit(products), corpus, k, search, tuple(extra_names(products)))
 
     @classmethod
     def fit_transform(
@@ -90,13 +96,16 @@ class FeatureModel:
             *PLAIN_INPUTS,
             *(value.alias(name) for name, value in derived.items()),
             *from_neighbors,
+            *chosen_extras(products, self.extras),
         )
 
     def save(self, path: str) -> None:
         """Write the fitted state into a new folder."""
         self.encoder.codes.values.write.parquet(f"{path}/vocabulary")
         self.corpus.write.parquet(f"{path}/corpus")
-        settings = {"encoded_columns": self.encoder.columns, "neighbors": self.k}
+        if isinstance(self.search, CellIndex):
+            self.search.save(self.corpus.sparkSession, f"{path}/cells")
+        settings = {"encoded_columns": self.encoder.columns, "neighbors": self.k, "extras": self.extras}
         write_json(self.corpus.sparkSession, f"{path}/features.json", settings)
 
     @classmethod
@@ -107,13 +116,18 @@ class FeatureModel:
         settings = read_json(spark, f"{path}/features.json")
         codes = LevelTable.of(spark.read.parquet(f"{path}/vocabulary"))
         encoder = LabelEncoder(tuple(settings["encoded_columns"]), codes)
-        return cls(encoder, spark.read.parquet(f"{path}/corpus"), settings["neighbors"], search)
-
-
-def indicator_table(table: DataFrame, encoder: OneHotEncoder) -> DataFrame:
-    """``table`` with colour channels and sparse indicators in place of colour text and levels."""
-    encoded = encoder.transform(table).withColumns(rgb_columns(F.col("color_rgb")))
-    return encoded.drop("color_rgb", *encoder.columns)
+        if search is approximate_neighbors and exists(spark, f"{path}/cells"):
+            search = CellIndex.load(spark, f"{path}/cells")
+        corpus = spark.read.parquet(f"{path}/corpus")
+        return cls(encoder, corpus, settings["neighbors"], search, tuple(settings["extras"]))
+
+
+def indicator_table(table: DataFrame, encoder: OneHotEncoder, dense: bool = False) -> DataFrame:
+    """``table`` with colour channels and indicators, sparse or ``dense``, for colour text and levels."""
+    with_channels = table.withColumns(rgb_columns(F.col("color_rgb"))).drop("color_rgb")
+    if dense:
+        return encoder.transform_wide(with_channels)
+    return encoder.transform(with_channels).drop(*encoder.columns)
 
 
 def design_table(products: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:

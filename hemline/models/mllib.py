@@ -1,7 +1,7 @@
 """The way into and out of MLlib's tree learners: feature vectors, partitions and node tables."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,97 +10,70 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.functions.literals import constant
 from hemline.functions.numbers import finite
-from hemline.operators.levels import level_counts
-from hemline.operators.ranking import top_per_key
 from hemline.workspace import materialize, scratch_path
 
+# Stands for a missing number. It lies below all real ones, so one split can set it apart.
+MISSING_NUMBER = -1e300
+
 # Sizes in rows times inputs: the work that takes as long as scheduling one task, and the most that
 # one task should have to keep cached.
 _TASK_OVERHEAD_VALUES = 50_000
 _MAX_TASK_VALUES = 100_000_000
 
 
-def _frequent_levels(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
-    levels = {name: [] for name in columns}
-    if columns:
-        order = [F.col("n").desc(), "level"]
-        frequent = top_per_key(level_counts(rows, columns), ["column_name"], order, limit, "rank")
-        for name, level in sorted(frequent.select("column_name", "level").collect()):
-            levels[name].append(level)
-    return levels
+def _or_missing(number: Column) -> Column:
+    return F.coalesce(finite(number.cast("double")), F.lit(MISSING_NUMBER))
 
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """How columns become the vector that MLlib's trees take, which admits no missing values.
+    """How numeric columns become the vector that MLlib's trees take, which admits no nulls.
 
-    A missing number becomes its training mean. A text column is an unordered category: each of its
-    most frequent ``levels`` has a code, and rarer, unseen and null values share one more. An array
-    column stands for ``widths[name]`` numbers.
+    An array column stands for the numbers that ``elements`` names. A column in ``arities`` holds the
+    codes, from 0, of that many unordered categories.
     """
 
     columns: list[str]
-    means: dict[str, float]
-    levels: dict[str, list[str]]
-    widths: dict[str, int]
+    elements: dict[str, list[str]]
+    arities: dict[str, int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], bins: int) -> "TreeInputs":
-        """Learn means and levels, for a learner that tells at most ``bins`` values apart."""
-        kinds = dict(rows.dtypes)
-        texts = [name for name in columns if kinds[name] == "string"]
-        arrays = [name for name in columns if kinds[name].startswith("array")]
-        numbers = [name for name in columns if name not in texts + arrays]
-        summary = rows.agg(
-            F.count("*").alias("_n_rows"),
-            *(F.avg(finite(F.col(name).cast("double"))).alias(name) for name in numbers),
-            *(F.max(F.size(name)).alias(name) for name in arrays),
-        ).first()
-        if not summary["_n_rows"]:
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], arities: Mapping[str, int] | None = None
+    ) -> "TreeInputs":
+        """Name the elements of each array by the ``names`` in its metadata, or else by position."""
+        arrays = [name for name, kind in rows.select(*columns).dtypes if kind.startswith("array")]
+        widths = rows.select(*map(F.size, arrays)).head(1)
+        if not widths:
             raise ValueError("There are no rows to train on")
-        return cls(
-            list(columns),
-            # Cut to ten digits, so that the order of summation cannot change the model.
-            {name: float(f"{summary[name] or 0:.10g}") for name in numbers},
-            _frequent_levels(rows, texts, min(bins, summary["_n_rows"]) - 1),
-            {name: summary[name] for name in arrays},
-        )
+        elements = {
+            name: rows.schema[name].metadata.get("names") or [f"{name}_{index}" for index in range(width)]
+            for name, width in zip(arrays, widths[0])
+        }
+        return cls(list(columns), elements, {name: n for name, n in (arities or {}).items() if n > 1})
 
     @property
     def names(self) -> list[str]:
         """The name of each position in the vector."""
-        names = []
-        for name in self.columns:
-            width = self.widths.get(name)
-            names += [name] if width is None else [f"{name}_{index}" for index in range(width)]
-        return names
-
-    def _values(self, name: str) -> Column:
-        if name in self.widths:
-            return F.col(name)
-        if name in self.means:
-            return F.array(F.coalesce(finite(F.col(name).cast("double")), F.lit(self.means[name])))
-        codes = {level: code for code, level in enumerate(self.levels[name])}
-        known = F.try_element_at(constant(codes, "map<string,double>"), F.col(name))
-        return F.array(F.coalesce(known, F.lit(float(len(codes)))))
+        return [name for column in self.columns for name in self.elements.get(column, [column])]
 
     @cached_property
     def vector(self) -> Column:
         """The column ``features``, with the metadata by which MLlib recognises categories."""
         attributes = {"numeric": [], "nominal": []}
         for index, name in enumerate(self.names):
-            if levels := self.levels.get(name):
-                attributes["nominal"].append({"idx": index, "num_vals": len(levels) + 1})
+            if name in self.arities:
+                attributes["nominal"].append({"idx": index, "num_vals": self.arities[name]})
             else:
                 attributes["numeric"].append({"idx": index})
-        group = {
-            "attrs": {kind: listed for kind, listed in attributes.items() if listed},
-            "num_attrs": len(self.names),
-        }
-        vector = array_to_vector(F.concat(*map(self._values, self.columns)))
-        return vector.alias("features", metadata={"ml_attr": group})
+        listed = {"attrs": {kind: own for kind, own in attributes.items() if own}} if self.arities else {}
+        values = (
+            F.transform(name, _or_missing) if name in self.elements else F.array(_or_missing(F.col(name)))
+            for name in self.columns
+        )
+        group = {**listed, "num_attrs": len(self.names)}
+        return array_to_vector(F.concat(*values)).alias("features", metadata={"ml_attr": group})
 
 
 def training_set(

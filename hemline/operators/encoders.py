@@ -48,7 +48,8 @@ TARGET_ENCODED = (
 # How many average products each level's mean demand is diluted with.
 SMOOTHING = 10.0
 
-MAX_INDICATOR_COLUMNS = 2_000
+# Dense indicators are stored by position, since column names cannot tell all levels apart.
+INDICATOR_PREFIX = "indicator_"
 
 
 def label_vocabulary(products: DataFrame, columns: Sequence[str] = LABEL_ENCODED) -> DataFrame:
@@ -125,16 +126,19 @@ class OneHotEncoder:
             .drop(*outputs.values())
         )
 
+    def wide_columns(self) -> list[str]:
+        """The columns that ``transform_wide`` adds, in order of position."""
+        return [f"{INDICATOR_PREFIX}{position}" for position in range(self.size)]
+
+    def wide_names(self) -> DataFrame:
+        """``names`` with the ``stored_column`` that holds each indicator after ``transform_wide``."""
+        return self.names().withColumn("stored_column", F.concat(F.lit(INDICATOR_PREFIX), "position"))
+
     def transform_wide(self, table: DataFrame) -> DataFrame:
         """Replace the columns by one 0/1 column per indicator, for tools that need them dense."""
-        if self.size > MAX_INDICATOR_COLUMNS:
-            raise ValueError(f"{self.size} indicators are too many for columns; use transform()")
-        levels = self.positions.values.withColumn("name", self._name()).orderBy("value").collect()
-        indicators = (
-            F.col(row.column_name).cast("string").eqNullSafe(row.level).cast("int").alias(row.name)
-            for row in levels
-        )
-        return table.select(*table.drop(*self.columns).columns, *indicators)
+        flags = (f"int(array_contains(active, {n})) AS {name}" for n, name in enumerate(self.wide_columns()))
+        sparse = self.transform(table).drop("n_indicators", *self.columns)
+        return sparse.selectExpr("* EXCEPT (active)", *flags)
 
 
 def _smoothed_mean(demand: Column, prior: float | None, smoothing: float) -> Column:

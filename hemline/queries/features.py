@@ -14,7 +14,7 @@ from hemline.functions.vectors import (
     or_zeros,
     parse_embedding,
 )
-from hemline.jobs.model_inputs import export_wide_design
+from hemline.jobs.model_inputs import export_indicators, export_wide_design
 from hemline.models.features import FeatureModel, gather_embedding, indicator_table
 from hemline.models.forecaster import catalogue_products, history_products
 from hemline.neighbors.approximate import approximate_neighbors
@@ -92,6 +92,18 @@ def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("row_id", "r", "g", "b", "n_indicators", "active")
 
 
+def dense_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both tables with a 0/1 column per level, and return each stored row's in one array."""
+    stored = export_indicators(spark, *input_paths(data_dir), scratch_path(spark, "indicators"), dense=True)
+    flags = ", ".join(name for name in stored["history"].columns if name.startswith(encoders.INDICATOR_PREFIX))
+    columns = ("r", "g", "b", f"cast(array({flags}) AS array<int>) AS indicators")
+    return stack(
+        "source",
+        panel=stored["history"].selectExpr("row_id AS record_id", *columns),
+        new=stored["catalogue"].selectExpr("id AS record_id", *columns),
+    )
+
+
 def one_hot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name behind every position of ``one_hot_indicators``."""
     return encoders.OneHotEncoder.fit(weekly_panel(spark, data_dir)).names()

@@ -109,6 +109,14 @@ FROM weekly_panel LEFT JOIN (
     FROM cells JOIN indicators USING (name) GROUP BY row_id
 ) USING (row_id)"""
 
+DENSE_INDICATOR_TABLES = f"""{_WITH_INDICATORS}, records AS (
+    SELECT 'panel' AS source, row_id AS record_id, color_rgb, [{each("'@_' || @", CATEGORICALS)}] AS own
+    FROM weekly_panel
+    UNION ALL SELECT 'new', id, color_rgb, [{each("'@_' || @", CATEGORICALS)}] FROM new_products
+)
+SELECT source, record_id, {_CHANNELS}, [list_contains(own, name)::INT FOR name IN names] AS indicators
+FROM records, (SELECT coalesce(list(name ORDER BY position), []) AS names FROM indicators)"""
+
 _SMOOTHED = """(SELECT (coalesce(sum(d.demand), 0) + 10 * p.g) / (count(*) + 10)
     FROM donors d WHERE d.@ = p.@ AND d.fold IS DISTINCT FROM p.fold) AS @_target_enc"""
 

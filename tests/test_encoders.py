@@ -26,7 +26,7 @@ def test_indicators_keep_their_positions_on_other_tables(spark):
     assert_rows(encoder.names(), [(0, "fabric_"), (1, "fabric_a.c"), (2, "fabric_b")])
     assert_rows(encoder.transform(other), [("b", 3, [2]), ("new", 3, []), (None, 3, [])])
     wide = encoder.transform_wide(other)
-    assert wide.columns == ["fabric_", "fabric_a.c", "fabric_b"]
+    assert wide.columns == [stored for _, _, stored in rows_of(encoder.wide_names())]
     assert_rows(wide, [(0, 0, 1), (0, 0, 0), (0, 0, 0)])
 
 
