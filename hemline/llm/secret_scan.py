@@ -20,15 +20,17 @@ PLACEHOLDER = "[SECRET]"
 
 
 class Span(NamedTuple):
-    """A secret's kind and place, in code points from 0. ``end`` is exclusive."""
+    """A rule's match, and the secret value within it, in code points from 0. Ends are exclusive."""
 
     kind: str
     start: int
     end: int
+    value_start: int
+    value_end: int
 
 
 class SecretRule(NamedTuple):
-    """The secret is ``group`` of each leftmost, non-overlapping match, if it is long enough.
+    """Finds the leftmost, non-overlapping matches whose ``group``, the secret value, is long enough.
 
     Case folding, word boundaries and classes in ``pattern`` are those of ASCII.
     """
@@ -59,7 +61,7 @@ FORMAT_RULES = (
     SecretRule("google", r"\bAIza[\w-]{35}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +([\w.~+/=-]{12,})", group=1),
-    SecretRule("url_password", r"://[^\s:/@]+:([^\s:/@]{3,})@", group=1),
+    SecretRule("url_password", r"://[^\s:/@]+:([^\s:/@]{3,})(?=@)", group=1),
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
@@ -84,19 +86,22 @@ class Scanner:
         found: list[list[Span]] = [[] for _ in texts]
         for rule, pattern, query in zip(self.rules, self.patterns, self.queries):
             for candidate in index.candidates(query).tolist():
-                places = (match.span(rule.group) for match in pattern.finditer(texts[candidate]))
-                found[candidate] += [Span(rule.kind, a, b) for a, b in places if b - a >= rule.min_length]
+                found[candidate] += [
+                    Span(rule.kind, *match.span(), *match.span(rule.group))
+                    for match in pattern.finditer(texts[candidate])
+                    if len(match[rule.group]) >= rule.min_length
+                ]
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """Per row: ``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``.
+    """Per row: ``doc_id`` and its ``spans``, each with the fields of ``Span``.
 
     Spans of different kinds may overlap; those that start together follow the order of the rules.
     A null, empty or clean text has none.
     """
     scanner = Scanner(rules)
-    span_list = "array<struct<kind:string,start:bigint,end:bigint>>"
+    span_list = "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,value_end:bigint>>"
     spans = per_text(docs, lambda texts: scanner.scan(texts.to_pylist()), span_list)
     return docs.select("doc_id", spans.alias("spans"))
 
@@ -107,7 +112,7 @@ def redact_secrets(
     placeholder: str = PLACEHOLDER,
     length_column: str | None = None,
 ) -> DataFrame:
-    """All rows and columns of ``docs``, with ``placeholder`` for each run of overlapping secrets.
+    """All rows and columns of ``docs``, with ``placeholder`` for each run of overlapping secret values.
 
     ``length_column`` gets the new length of each changed text. Rows without a secret, null texts
     included, stay as they are, and their texts are not copied back from Python.
@@ -127,10 +132,10 @@ def redact_secrets(
 
 
 def _between(text: str, spans: Sequence[Span]) -> Iterator[str]:
-    """The stretches of ``text`` before, between and after the sorted ``spans``."""
+    """The stretches of ``text`` before, between and after the values of ``spans``."""
     position = 0
-    for span in spans:
-        if span.start >= position:
-            yield text[position : span.start]
-        position = max(position, span.end)
+    for start, end in sorted((span.value_start, span.value_end) for span in spans):
+        if start >= position:
+            yield text[position:start]
+        position = max(position, end)
     yield text[position:]
