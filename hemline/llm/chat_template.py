@@ -29,7 +29,8 @@ class ChatTemplate:
         controls = [*self.markers, *reserved]
         if len(self._roles) < len(role_markers) or not all(map(_BRACKETED.fullmatch, controls)):
             raise ValueError("Control strings must be bracketed, and each role needs its own opening marker")
-        self._needs_escape = re.compile("|".join([r"\\", *(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls)]))
+        first_characters = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
+        self._needs_escape = re.compile("|".join([r"\\", *first_characters]))
         self._marker = re.compile(f"({'|'.join(map(re.escape, self.markers))})")
 
     def escape(self, text: str) -> str:

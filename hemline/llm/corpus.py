@@ -26,8 +26,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def text_of(docs: DataFrame) -> Column:
-    """The text of a row, empty where it is null."""
-    return F.coalesce(docs["text"].cast("string"), F.lit(""))
+    """The text of a row, empty where it is null. Bytes that are not UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(docs["text"].cast("string")), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:

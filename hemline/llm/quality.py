@@ -40,7 +40,7 @@ class TextMeasures:
     @cached_property
     def word_chars(self) -> int:
         """Code points in words."""
-        return len(self.utf8.translate(None, _WHITE_SPACE).decode(errors="replace"))
+        return len(self.utf8.translate(None, _WHITE_SPACE).decode())
 
     @cached_property
     def n_symbols(self) -> int:
@@ -90,7 +90,7 @@ class TextMeasures:
         return sum(
             count
             for word, count in self.word_counts.items()
-            if not word[:1].isalpha() and not _LETTER.search(word.decode(errors="replace"))
+            if not word[:1].isalpha() and not _LETTER.search(word.decode())
         )
 
 

@@ -50,8 +50,8 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether to fetch each page. Rules are mined against the ids labelled as toxic or of low quality."""
     pages = read_corpus_table(spark, sf_dir, "pages").select("page_id", "url")
-    unwanted = F.greatest(1 - F.col("quality"), F.col("toxic")) == 1
-    labels = read_corpus_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("page_id"), unwanted.alias("blocked"))
+    blocked = (F.greatest(1 - F.col("quality"), F.col("toxic")) == 1).alias("blocked")
+    labels = read_corpus_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("page_id"), blocked)
     return url_filter.judge_urls(pages, SITE_RULES, MinedRules.mine(pages.join(labels, "page_id")))
 
 

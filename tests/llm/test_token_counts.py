@@ -73,6 +73,11 @@ def test_odd_rows_are_each_counted_without_a_shuffle(spark, word_bpe_file, libra
     assert "Exchange" not in plan_of(counts)
 
 
+def test_bytes_that_are_not_text_count_as_the_replacement_character(spark, word_bpe_file, library_ids):
+    docs = spark.sql("SELECT 1 AS doc_id, cast(X'61FF62' AS string) AS text")
+    assert count_tokens(docs, word_bpe_file).collect() == [(1, 5, len(library_ids("a\ufffdb")))]
+
+
 def test_an_empty_table_has_no_counts(spark, word_bpe_file):
     assert count_tokens(documents(spark, []), word_bpe_file).collect() == []
 
