@@ -5,7 +5,6 @@ document is cut into full sequences and a rest. The rests of a pool are dealt in
 by multiway differencing, starting from the fewest windows that could hold them.
 """
 
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, batched
 from typing import NamedTuple
@@ -25,6 +24,8 @@ from hemline.llm.workers import blocks, ship_library
 
 CAPACITY = 2_048
 POOL_SEQUENCES = 1_500
+# How ids are stored: ``np.frombuffer(input_ids, ID_TYPE)`` reads them without a copy.
+ID_TYPE = np.dtype("<u4")
 
 _SHORTEST_CUT = 16
 _ENCODE_BYTES = 8 << 20
@@ -58,8 +59,9 @@ def pack_documents(
 
     A document is its ids followed by ``end_id``, so a null or empty text is that one id. Repeated rows
     are each packed, and a null ``doc_id`` stays null. A piece gives ``doc_id``, ``doc_tokens``, its
-    ``start`` in the document, its ``length`` and its ``offset`` in the sequence. ``input_ids`` is padded
-    to ``capacity`` unless ``n_tokens`` is a power of two. Sequence ids are unique but not consecutive.
+    ``start`` in the document, its ``length`` and its ``offset`` in the sequence. ``input_ids`` holds the
+    bytes of ``ID_TYPE`` numbers, padded to ``capacity`` unless ``n_tokens`` is a power of two. Sequence
+    ids are unique but not consecutive.
 
     Without ``cut_to_fit`` only documents longer than a sequence are cut, at the price of more padding.
     Each task sorts its rows first, so a retry gives the same sequences as the lost attempt.
@@ -71,7 +73,7 @@ def pack_documents(
     id_type = docs.schema["doc_id"].dataType.simpleString()
     piece_type = f"struct<doc_id:{id_type},doc_tokens:bigint,start:bigint,length:bigint,offset:bigint>"
     columns = StructType.fromDDL(
-        f"sequence_id bigint, input_ids array<int>, n_tokens bigint, pieces array<{piece_type}>"
+        f"sequence_id bigint, input_ids binary, n_tokens bigint, pieces array<{piece_type}>"
     )
     arrow_columns = to_arrow_schema(columns)
 
@@ -88,27 +90,14 @@ def pack_documents(
 
 
 def piece_manifest(sequences: DataFrame, with_ids: bool = False) -> DataFrame:
-    """One row per piece, with ``ids_crc32``: the CRC-32 of the little-endian ids at its place.
+    """One row per piece, with ``ids_crc32``: the CRC-32 of the ids at its place in the sequence.
 
-    ``with_ids`` adds those ids as ``input_ids``.
+    ``with_ids`` adds those ids as ``input_ids``, in the same binary form.
     """
-    ship_library(sequences.sparkSession)
-    checksums = F.arrow_udf(_checksums, "array<bigint>")("input_ids", "pieces.offset", "pieces.length")
-    pieces = (
-        sequences.withColumn("ids_crc32", checksums)
-        .select("sequence_id", "input_ids", F.inline(F.arrays_zip("pieces", "ids_crc32")))
-        .select("*", "pieces.*")
-    )
-    own_ids = [F.slice("input_ids", F.col("offset") + 1, F.col("length")).alias("input_ids")] if with_ids else []
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *own_ids)
-
-
-def _checksums(input_ids: pa.Array, offsets: pa.Array, lengths: pa.Array) -> pa.Array:
-    checksums = []
-    for sequence, *places in zip(input_ids, offsets.to_pylist(), lengths.to_pylist()):
-        ids = sequence.values.to_numpy().astype("<u4")
-        checksums.append([zlib.crc32(ids[offset : offset + length]) for offset, length in zip(*places)])
-    return pa.array(checksums, pa.list_(pa.int64()))
+    pieces = sequences.select("sequence_id", "input_ids", F.inline("pieces"))
+    ids = F.substring("input_ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
+    columns = ["doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
+    return pieces.select(*columns, *([ids.alias("input_ids")] if with_ids else []))
 
 
 def pack_pieces(
@@ -162,11 +151,12 @@ def _tokenize(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int)
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 
 
-def _lay_out(pieces: list[Piece], capacity: int, pad_id: int) -> tuple[np.ndarray, int, list[tuple]]:
+def _lay_out(pieces: list[Piece], capacity: int, pad_id: int) -> tuple[bytes, int, list[tuple]]:
     *offsets, n_tokens = accumulate((len(piece.ids) for piece in pieces), initial=0)
     padding = np.full(0 if n_tokens.bit_count() == 1 else capacity - n_tokens, pad_id, np.int32)
     places = [
         (piece.doc_id, piece.doc_tokens, piece.start, len(piece.ids), offset)
         for piece, offset in zip(pieces, offsets)
     ]
-    return np.concatenate([*(piece.ids for piece in pieces), padding]), n_tokens, places
+    ids = np.concatenate([*(piece.ids for piece in pieces), padding])
+    return ids.astype(ID_TYPE).tobytes(), n_tokens, places
