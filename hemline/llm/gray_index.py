@@ -50,10 +50,13 @@ class GrayIndex:
         rotated = F.expr(f"shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, {BITS} - turn)")
         entries = distinct.select("fingerprint", turns).select("turn", rotated.alias("code"))
         ordered = with_position(_with_gray_rank(entries), "position", ["turn"], ["rank"])
+        block_rank = F.shiftright("rank", BITS - _block_bits(max_distance))
         pages = materialize(
             ordered.groupBy("turn", F.expr(f"(position - 1) div {page_size}").alias("page")).agg(
                 F.bit_and("code").alias("in_all"),
                 F.bit_or("code").alias("in_any"),
+                F.min(block_rank).alias("first_block"),
+                F.max(block_rank).alias("last_block"),
                 F.sort_array(F.collect_list(F.struct("rank", "code")))["code"].alias("codes"),
             )
         )
@@ -66,13 +69,13 @@ class GrayIndex:
             spans.append(spans[-1] * _UPPER_FAN_OUT)
         pairs = self.pages.where(F.col("page") == 0).selectExpr("turn", "page AS left", "page AS right")
         differing = F.expr("(left_pattern ^ right_pattern) & left_mask & right_mask")
-        in_leading_block = F.shiftrightunsigned(differing, BITS - _block_bits(self.max_distance))
+        share_a_leading_block = F.col("left_last_block") >= F.col("right_first_block")
         for span in reversed(spans[:-1]):
             pairs = (
                 pairs.join(self._children(span, "left"), ["turn", "left"])
                 .join(self._children(span, "right"), ["turn", "right"])
                 .where(F.col("left_child") <= F.col("right_child"))
-                .where((F.bit_count(differing) <= self.max_distance) & (in_leading_block == 0))
+                .where((F.bit_count(differing) <= self.max_distance) & share_a_leading_block)
                 .selectExpr("turn", "left_child AS left", "right_child AS right")
             )
         return pairs
@@ -82,6 +85,8 @@ class GrayIndex:
         nodes = self.pages.groupBy("turn", F.expr(f"page div {span}").alias(f"{side}_child")).agg(
             F.bit_and("in_all").alias(f"{side}_pattern"),
             F.expr("~(bit_and(in_all) ^ bit_or(in_any))").alias(f"{side}_mask"),
+            F.min("first_block").alias(f"{side}_first_block"),
+            F.max("last_block").alias(f"{side}_last_block"),
         )
         return nodes.withColumn(side, F.expr(f"{side}_child div {_UPPER_FAN_OUT}"))
 
