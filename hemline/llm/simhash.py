@@ -90,7 +90,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, page_size:
     links = GrayIndex.build(distinct, max_distance, page_size).spanning_links()
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    keepers = rooted.groupBy("root").agg(F.min("first")["key"].alias("keeper"))
+    # Stored, so that adaptive execution can split a large component's share of the next join.
+    keepers = materialize(rooted.groupBy("root").agg(F.min("first")["key"].alias("keeper")))
     answers = rooted.join(keepers, "root").select("fingerprint", "keeper")
     spread = rows.select("fingerprint", "split").distinct().join(answers, "fingerprint")
     return rows.join(spread, ["fingerprint", "split"]).select("key", "fingerprint", "keeper")
