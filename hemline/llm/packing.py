@@ -6,12 +6,11 @@ by multiway differencing, starting from the fewest windows that could hold them.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, batched
+from itertools import accumulate, batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,7 +29,7 @@ ID_TYPE = np.dtype("<u4")
 _SHORTEST_CUT = 16
 _ENCODE_BYTES = 8 << 20
 _SEQUENCES_PER_BATCH = 256
-_IDS_PER_TASK = 1 << 32
+_IDS_PER_SPLIT = 1 << 32
 
 
 class Piece(NamedTuple):
@@ -78,15 +77,17 @@ def pack_documents(
     arrow_columns = to_arrow_schema(columns)
 
     def pack_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenize(batches, encoder_for(definition.value), end_id)
-        next_id = TaskContext.get().partitionId() * _IDS_PER_TASK
+        if (first := next(filter(len, batches), None)) is None:
+            return
+        documents = _tokenize(chain([first], batches), encoder_for(definition.value), end_id)
+        next_id = first["split"][0].as_py() * _IDS_PER_SPLIT
         for some in batched(pack_pieces(documents, capacity, cut_to_fit, pool_sequences), _SEQUENCES_PER_BATCH):
             rows = [(next_id + n, *_lay_out(pieces, capacity, pad_id)) for n, pieces in enumerate(some)]
             next_id += len(some)
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_columns)
 
     rows = docs.select("doc_id", text_of(docs).alias("text")).sortWithinPartitions("doc_id", "text")
-    return rows.mapInArrow(pack_split, columns)
+    return rows.withColumn("split", F.spark_partition_id()).mapInArrow(pack_split, columns)
 
 
 def piece_manifest(sequences: DataFrame, with_ids: bool = False) -> DataFrame:

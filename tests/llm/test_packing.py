@@ -98,6 +98,12 @@ def test_a_retried_task_packs_the_same_whatever_order_its_rows_come_in(spark, wo
     assert first == second
 
 
+def test_sequence_ids_stay_unique_when_one_task_packs_several_splits(spark, word_bpe_file):
+    docs = documents(spark, [(n, prose(n)) for n in range(12)]).repartition(3)
+    sequences = pack_documents(docs, word_bpe_file, end_id=1).coalesce(1).collect()
+    assert len({row.sequence_id for row in sequences}) == len(sequences) == 3
+
+
 def test_an_empty_table_has_no_sequences(spark, word_bpe_file):
     assert piece_manifest(pack_documents(documents(spark, []), word_bpe_file, end_id=1)).collect() == []
 
