@@ -25,6 +25,8 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 _AGREEMENTS = 3
 _N_PARTITIONS = 31
+# The Bloom filter in front of the index has 2 ** this words of 64 bits, for a benchmark of any size.
+_FILTER_WORD_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -113,8 +115,9 @@ class ContainmentSearch:
             return F.array(F.struct(bound.alias("size_bound"), signature.alias("signature")))
 
         sketches = texts.select("key", F.inline(let(self._shingles(F.col("text"), F.xxhash64), sketch)))
+        signatures = sketches.select("key", "size_bound", F.posexplode_outer("signature").alias("rank", "hash"))
         return (
-            sketches.select("key", "size_bound", F.posexplode_outer("signature").alias("rank", "hash"))
+            _possibly_indexed(signatures, index)
             .join(index, "hash")
             .where(F.col("size_bound") >= F.col("needed"))
             .where(F.col("rank") < F.col("size_bound") * F.col("share"))
@@ -135,6 +138,15 @@ class ContainmentSearch:
         return F.array_distinct(let(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), of_words))
 
 
+def _possibly_indexed(signatures: DataFrame, index: DataFrame) -> DataFrame:
+    """``signatures`` less most hashes that ``index`` lacks, so that little is shuffled to a large index."""
+    word = F.expr(f"shiftright(hash, 18) & {(1 << _FILTER_WORD_BITS) - 1}").alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom_filter = F.broadcast(index.groupBy(word).agg(F.bit_or(bits).alias("set_bits")))
+    probed = signatures.select("*", word).join(bloom_filter, "word")
+    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).select(signatures.columns)
+
+
 def _spelled(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
