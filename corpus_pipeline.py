@@ -5,6 +5,8 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 whatever their names, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.llm.corpus import read_corpus_table
@@ -15,6 +17,7 @@ from hemline.llm.queries import END_OF_DOCUMENT, TOKENIZER
 from hemline.llm.secret_scan import redact_secrets
 from hemline.llm.simhash import drop_near_duplicates
 from hemline.llm.tokenizer import tokenizer_path
+from hemline.session import build_session
 from hemline.sources.folders import exists
 from hemline.sources.tables import publish_parquet
 from hemline.workspace import scratch_path
@@ -69,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             publish_parquet(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="folder that gains one table per stage; a stopped run resumes there")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        run(spark, arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
