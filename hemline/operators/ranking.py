@@ -14,8 +14,8 @@ def with_running_total(
     """Add ``name``: the sum of ``weight`` over the row and all before it in its group.
 
     A plain window would sort each group in one task. Here the rows are cut into ranges of similar
-    size, each range is summed by itself, and a group that spans ranges carries its total forward.
-    ``order`` must be unique within a group; no ``keys`` means one group.
+    size, each range is summed in a task of its own, and a group that spans ranges carries its total
+    forward. ``order`` must be unique within a group; no ``keys`` means one group.
     """
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
@@ -35,7 +35,8 @@ def with_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        ranged.withColumns({"_piece": piece, "_within": F.sum(weight).over(so_far)})
+        ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+        .withColumns({"_piece": piece, "_within": F.sum(weight).over(so_far)})
         .join(F.broadcast(carried), "_piece", "left")
         .select(*rows.columns, (F.col("_within") + F.coalesce("_carried", F.lit(0))).alias(name))
     )
