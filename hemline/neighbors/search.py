@@ -112,6 +112,11 @@ def _tile_pairs(all_pairs: int, cores: int) -> int:
     return min(MAX_TILE_PAIRS, all_pairs // tiles + 1)
 
 
+def _n_tasks(n_tiles: int, all_pairs: int, cores: int) -> int:
+    """One task per tile, unless there are more small tiles than cores."""
+    return max(_MIN_TILES, min(n_tiles, _MAX_TASKS, max(cores, all_pairs // MIN_TILE_PAIRS)))
+
+
 def _grid(n_queries: int, n_candidates: int, tile_pairs: int) -> tuple[int, int]:
     """The numbers of query blocks and candidate blocks; each side is copied once per other block."""
     tiles = max(1, math.ceil(n_queries * n_candidates / tile_pairs))
@@ -173,8 +178,7 @@ def search_cells(
     asking = queries.select(F.explode(row).alias("tile"), F.lit(ASKING).alias("role"), *shared)
     offered = corpus.select(F.explode(column).alias("tile"), F.lit(OFFERED).alias("role"), *shared, "demand")
     tiles = asking.unionByName(offered, allowMissingColumns=True)
-    n_tasks = min(n_tiles, _MAX_TASKS, max(cores, all_pairs // MIN_TILE_PAIRS))
-    return _search_tiles(tiles, n_tasks, _vector_size(queries), k, eligible)
+    return _search_tiles(tiles, _n_tasks(n_tiles, all_pairs, cores), _vector_size(queries), k, eligible)
 
 
 def _search_tiles(tiles: DataFrame, n_tasks: int, size: int, k: int, eligible: Eligibility) -> DataFrame:
@@ -204,7 +208,7 @@ def _meetings(bands: Sequence[_Band], eligible: Eligibility, cores: int) -> tupl
     triangle of a grid. A grid's tiles are numbered from its ``start``.
     """
     all_pairs = sum(band.n_rows for band in bands) ** 2 // 2
-    block_rows = min(MAX_BLOCK_ROWS, math.isqrt(max(MIN_TILE_PAIRS, _tile_pairs(all_pairs, cores))))
+    block_rows = min(MAX_BLOCK_ROWS, math.isqrt(_tile_pairs(all_pairs, cores)) + 1)
     grids, start = [[] for _ in range(_BANDS)], 0
     for first, second in combinations_with_replacement(bands, 2):
         if not first.may_choose_from(second, eligible):
@@ -220,7 +224,7 @@ def _meetings(bands: Sequence[_Band], eligible: Eligibility, cores: int) -> tupl
             grids[first.number].append(grid | {"role": MUTUAL if second.may_choose_from(first, eligible) else ASKING})
             grids[second.number].append(grid | {"role": OFFERED})
             start += height * width
-    return grids, max(1, min(start, _MAX_TASKS, max(cores, all_pairs // MIN_TILE_PAIRS)))
+    return grids, _n_tasks(start, all_pairs, cores)
 
 
 def _search_among_themselves(products: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
