@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
 from operator import itemgetter
@@ -142,7 +142,7 @@ def _chat_tokenizer(definition: str, markers: tuple[str, ...]) -> Tokenizer:
     return tokenizer
 
 
-def _map_conversations(rows: DataFrame, convert, columns: str) -> DataFrame:
+def _map_conversations(rows: DataFrame, convert: Callable[[Iterable], Iterable], columns: str) -> DataFrame:
     """Stream ``rows`` as tuples through ``convert``, which yields ``conv_id`` and ``columns``."""
     ship_library(rows.sparkSession)
     result = StructType.fromDDL(f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}")

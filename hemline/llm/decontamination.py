@@ -49,7 +49,8 @@ class ContainmentSearch:
         """``doc_id``, ``item_id`` and ``containment`` of every item that a document contains.
 
         ``benchmark`` has ``item_id`` and ``text``. Rows that repeat in id and text count once, on either
-        side. Null ids are reported as null, and a containment equal to the threshold counts.
+        side. Null ids are reported as null, and a containment equal to the threshold counts. Long texts
+        are searched whole, other columns are not read, and an empty table on either side gives no rows.
         """
         return self._matches(docs, benchmark).select("key.doc_id", "item.item_id", "containment")
 

@@ -77,7 +77,8 @@ def scan_licenses(
     ``places`` has the ``word`` (from 0) and ``label`` of every phrase found. ``notices`` has the
     ``first_word``, ``label`` and ``containment`` of every block that matches a template, at or above
     ``threshold``. ``score`` is 1 with a phrase, else the best containment, else 0, as for null and
-    empty texts. The texts are read once; only their few template tokens are stored and shuffled.
+    empty texts. Repeated rows and null ids are each scanned, other columns are not read, and no rows give
+    none. Texts are read once and whole; only their few template tokens are stored and shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -60,10 +60,10 @@ def pack_documents(
     are each packed, and a null ``doc_id`` stays null. A piece gives ``doc_id``, ``doc_tokens``, its
     ``start`` in the document, its ``length`` and its ``offset`` in the sequence. ``input_ids`` holds the
     bytes of ``ID_TYPE`` numbers, padded to ``capacity`` unless ``n_tokens`` is a power of two. Sequence
-    ids are unique but not consecutive.
+    ids are unique but not consecutive. Other columns are not read, and no rows give no sequences.
 
     Without ``cut_to_fit`` only documents longer than a sequence are cut, at the price of more padding.
-    Each task sorts its rows first, so a retry gives the same sequences as the lost attempt.
+    Each task sorts its rows first, which breaks ties in length and lets a retry give the same sequences.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

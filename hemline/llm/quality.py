@@ -181,8 +181,10 @@ class Cascade:
     def judge(self, docs: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
         """Per row: ``doc_id``, the named counts of ``TextMeasures``, ``rejected_by`` and ``kept``.
 
-        A null or empty text has no words, so the default rules reject it. Where several rules would
-        reject a text, ``rejected_by`` names the earliest in this cascade. Nothing is shuffled.
+        A null or empty text has no words, so the default rules reject it; a long one is measured whole.
+        Where several rules would reject a text, ``rejected_by`` names the earliest in this cascade.
+        Repeated rows and null ids each get a verdict, other columns are not read, and no rows give none.
+        Nothing is shuffled.
         """
 
         def verdicts(texts: pa.Array) -> list[tuple]:

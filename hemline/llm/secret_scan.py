@@ -98,7 +98,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     """Per row: ``doc_id`` and its ``spans``, each with the fields of ``Span``.
 
     Spans of different kinds may overlap; those that start together follow the order of the rules.
-    A null, empty or clean text has none.
+    A null, empty or clean text has none, and a long one is searched whole. Repeated rows and null ids
+    are each scanned, other columns are not read, and no rows give none.
     """
     scanner = Scanner(rules)
     span_list = "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,value_end:bigint>>"

@@ -46,7 +46,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id that links reach from it.
 
     Null, empty and blank texts have fingerprint zero and link like any other. A null id names a
-    component only if it has no other id. ``page_size`` shapes the index and never the result.
+    component only if it has no other id. Long texts are hashed whole, repeated rows are each
+    returned, other columns are not read, and no rows give none. ``page_size`` never changes the result.
     """
     members = _members(docs, shingle_words, max_distance, page_size)
     return members.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

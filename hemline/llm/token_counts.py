@@ -31,8 +31,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``. Nothing is shuffled.
 
     No begin or end tokens are added, and a special token's string inside a text counts as that one
-    token. Null, empty and blank texts have no tokens. ``tokenizer_file`` must hold a word-level BPE
-    tokenizer; any other raises ``ValueError``.
+    token. Null, empty and blank texts have no tokens, and long ones are counted whole. Repeated rows and
+    null ids are each counted, other columns are not read, and no rows give none.
+
+    ``tokenizer_file`` must hold a word-level BPE tokenizer; any other raises ``ValueError``.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
     check_compilable(json.loads(definition.value))

@@ -13,6 +13,7 @@ import json
 import math
 import re
 import unicodedata
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -207,7 +208,7 @@ class CountingTransducer:
         steps = (self.step(*divmod(key, 1 << _SYMBOL_BITS)) for key in keys.tolist())
         return [state << _COUNT_BITS | emitted for state, emitted in steps]
 
-    def _slots(self, keys: np.ndarray, arcs_for) -> np.ndarray:
+    def _slots(self, keys: np.ndarray, arcs_for: Callable[[np.ndarray], Sequence[int]]) -> np.ndarray:
         """Where the hash table holds ``keys``. Absent ones are stored with ``arcs_for(absent)``."""
         last = len(self._keys) - 1
         slots = (keys.view(np.uint64) * _SCATTER >> np.uint64(64 - last.bit_length())).view(np.int64)

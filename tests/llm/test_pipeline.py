@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hemline.sources.tables import small_table
-from tests.llm.support import ODD_ROWS, bag, documents, expected_ids, placed_ids, prose, with_clashing_columns
+from tests.llm.support import CLASHING, ODD_ROWS, bag, documents, expected_ids, placed_ids, prose, with_clashing_columns
 
 ITEM = prose(100, 30)
 LONG = prose(101, 3_000)
@@ -46,5 +46,21 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, libra
     assert corpus_pipeline.run(spark, folder, output).count() == len(pieces)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.filter_quality, range(5, 10)),
+        (corpus_pipeline.deduplicate, (0, 3, 4, 5, 6, 8, 9)),
+        (corpus_pipeline.decontaminate, range(len(ODD_ROWS))),
+        (corpus_pipeline.redact, range(len(ODD_ROWS))),
+    ],
+)
+def test_each_filtering_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
+    folder, _ = data_folder(spark, tmp_path, ODD_ROWS)
+    unknown = {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(unknown)
+    assert bag(stage(spark, docs, folder)) == bag((*ODD_ROWS[n], *CLASHING, None, None) for n in kept)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])[0]).collect() == []
