@@ -81,6 +81,7 @@ _HELP = {
     "dialect": "how CSV input spells numbers; folders written by the clean- commands are recognised",
     "forecast_log": "Parquet table of earlier models' out-of-fold forecasts, to use as further inputs",
     "dense": "write one 0/1 column per indicator",
+    "boosting_shrink_first_tree": "apply the rate to the first tree of a fixed-length fit too; slower",
     "depth": "levels of each tree",
     "search": "how look-alikes are found",
     "share": "share of the products to hold out",

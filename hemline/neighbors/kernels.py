@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import combinations_with_replacement, groupby, pairwise, product
 from operator import itemgetter
 
 import numpy as np
@@ -134,21 +134,27 @@ class _Shortlists:
 
 def _compare(
     queries: _Block, candidates: _Block, k: int, allows: Callable | None, both_ways: bool = False
-) -> Iterator[pa.RecordBatch]:
-    """The answers to ``queries``. With ``both_ways``, the same products also answer ``candidates``."""
+) -> list[pa.RecordBatch]:
+    """The answers to ``queries``. With ``both_ways``, the same similarities also answer ``candidates``."""
     forward = _Shortlists(queries, candidates, k, allows)
-    backward = forward if queries is candidates else _Shortlists(candidates, queries, k, allows) if both_ways else None
-    for asking in _runs(len(queries), _CHUNK_SIDE):
-        for offered in _runs(len(candidates), _CHUNK_SIDE):
-            if backward is forward and offered.start > asking.start:
-                break
-            rough = queries.rough_units[asking] @ candidates.rough_units[offered].T
-            if backward and (backward is not forward or offered != asking):
-                backward.offer(rough.T.copy(), offered, asking)
-            forward.offer(rough, asking, offered)
-    yield forward.answers()
-    if backward and backward is not forward:
-        yield backward.answers()
+    backward = _Shortlists(candidates, queries, k, allows) if both_ways else None
+    for asking, offered in product(_runs(len(queries), _CHUNK_SIDE), _runs(len(candidates), _CHUNK_SIDE)):
+        rough = queries.rough_units[asking] @ candidates.rough_units[offered].T
+        if backward:
+            backward.offer(rough.T.copy(), offered, asking)
+        forward.offer(rough, asking, offered)
+    return [side.answers() for side in (forward, backward) if side]
+
+
+def _compare_within(block: _Block, k: int, allows: Callable | None) -> pa.RecordBatch:
+    """The answers to a block's products among themselves, from one triangle of their similarities."""
+    shortlists = _Shortlists(block, block, k, allows)
+    for asking, offered in combinations_with_replacement(_runs(len(block), _CHUNK_SIDE), 2):
+        rough = block.rough_units[asking] @ block.rough_units[offered].T
+        if offered != asking:
+            shortlists.offer(rough.T.copy(), offered, asking)
+        shortlists.offer(rough, asking, offered)
+    return shortlists.answers()
 
 
 def _by_tile_and_role(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -173,7 +179,7 @@ def search_tiles(
         if role in (OFFERED, AMONG_THEMSELVES):
             block_tile, block = tile, _Block(parts, size)
             if role == AMONG_THEMSELVES:
-                yield from _compare(block, block, k, allows)
+                yield _compare_within(block, k, allows)
         elif tile == block_tile and role == MUTUAL:
             yield from _compare(_Block(parts, size), block, k, allows, both_ways=True)
         elif tile == block_tile:

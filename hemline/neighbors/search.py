@@ -11,7 +11,7 @@ import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import accumulate, combinations_with_replacement, permutations
+from itertools import accumulate, combinations_with_replacement
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -236,7 +236,8 @@ def _search_among_themselves(products: DataFrame, k: int, eligible: Eligibility)
 
     own, other, role = F.col("own"), F.col("other"), F.col("role")
     is_offered, in_triangle = role == OFFERED, role == AMONG_THEMSELVES
-    n_own, n_other = (F.when(is_offered, F.col(a)).otherwise(F.col(b)) for a, b in permutations(("width", "height")))
+    n_own = F.when(is_offered, F.col("width")).otherwise(F.col("height"))
+    n_other = F.when(is_offered, F.col("height")).otherwise(F.col("width"))
     high, low = F.greatest(own, other), F.least(own, other)
     tile = F.col("start") + (
         F.when(in_triangle, F.shiftright(high * (high + 1), 1) + low)
