@@ -80,6 +80,7 @@ class MinedRules:
         verdict = F.when(labelled["blocked"], BLOCK).otherwise(ALLOW)
         examples = labelled.where(labelled["blocked"].isNotNull())
         examples = examples.select(url_tokens(labelled["url"]).alias("held"), verdict.alias("label"))
+        examples = examples.repartition(_n_tasks(examples))
         examples = materialize(examples.withColumn("row", F.monotonically_increasing_id()))
         least = max(min_support * examples.count(), min_rows, 1)
 
@@ -103,12 +104,12 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: MinedRul
     support and then to ``block``. A URL that no rule fits, such as a null or malformed one, is allowed.
     Only ``page_id`` and ``url`` are read; repeated rows and null ids are kept.
     """
-    rows = pages.select("page_id", pages["url"].cast("string")).groupBy("page_id", "url").count()
+    rows = pages.select("page_id", pages["url"].cast("string"))
     ranked = F.transform("rules", lambda rule: F.struct(*(rule[name].alias(name) for name in _RANKING)))
     matched = (
         _probe(rows.withColumn("held", url_tokens(F.col("url"))), mined.table)
         .groupBy(*rows.columns)
-        .agg(F.max(F.array_max(ranked)).alias("mined"))
+        .agg(F.max(F.array_max(ranked)).alias("mined"), F.count_if("is_first").alias("count"))
         .withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
         .withColumn("site", _best_site_rule(F.col("host"), F.col("path"), site_rules))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
@@ -123,6 +124,11 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: MinedRul
     )
 
 
+def _n_tasks(urls: DataFrame) -> int:
+    """URLs are short but costly to match, so their tasks must not be merged by size."""
+    return int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _best_site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
     """The longest rule that fits. Of equally long ones, the one with the longer host, then ``block``."""
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
@@ -160,15 +166,20 @@ def _propose(examples: DataFrame, least: float, max_rule_tokens: int) -> DataFra
 
 
 def _probe(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per token ``held`` by each URL, or one without any, with the ``rules`` that match through it.
+    """For each token ``held`` by a URL that has postings, a row with the ``rules`` that match through it.
 
-    The inverted index lists a rule only under its rarest token, so a match is found once, and tokens
-    that most URLs hold have next to no postings.
+    Every URL also has one row marked ``is_first``. The inverted index lists a rule only under its rarest
+    token, so a match is found once, and tokens that most URLs hold have next to no postings.
     """
     postings = rules.groupBy(F.col("tokens")[0].alias("token")).agg(F.collect_list(F.struct("*")).alias("rules"))
     tokens = urls.withColumn("token", F.explode_outer("held"))
+    tokens = tokens.withColumn("is_first", F.col("token").eqNullSafe(F.get("held", 0)))
     listed = Lookup.of(postings, "token").attach(tokens, spread_by=F.struct(*urls.columns))
-    return listed.withColumn("rules", F.filter("rules", lambda rule: F.size(F.array_except(rule["tokens"], "held")) == 0))
+
+    def matches(rule: Column) -> Column:
+        return F.forall(rule["tokens"], lambda token: F.array_contains("held", token))
+
+    return listed.where(F.col("is_first") | F.col("rules").isNotNull()).withColumn("rules", F.filter("rules", matches))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

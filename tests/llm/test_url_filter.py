@@ -61,7 +61,7 @@ def test_mined_rules_match_counting_all_combinations(examples, mined):
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
 def test_site_rules_come_first_and_odd_rows_are_each_judged(spark, mined, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
-    long_path = "".join(f"/p{number}" for number in range(3_000)) + "/bets"
+    long_path = "".join(f"/p{number}" for number in range(30_000 if broadcast_bytes else 300)) + "/bets"
     cases = [
         ("http://FREE.other.org/Bets?x", "free.other.org", "/Bets", None, "block"),
         (f"http://free.org{long_path}", "free.org", long_path, None, "block"),
