@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemline.functions.literals import constant
 from hemline.llm.corpus import text_of
 from hemline.llm.workers import blocks, code_points, per_text, ship_library
 from hemline.workspace import materialize
@@ -54,20 +55,15 @@ class LanguageFilter:
         texts = labelled.select(labelled["lang"].cast("string"), text_of(labelled).alias("text")).dropna()
         partial = texts.mapInArrow(lambda batches: _count_grams(batches, orders), "lang string, gram long, n long")
         counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        profiles = (
-            counts.join(totals, "lang")
-            .where(F.col("n") >= min_share * F.col("total"))
-            .groupBy("lang", "total")
-            .agg(F.collect_list("gram").alias("grams"))
-            .toArrow()
-            .sort_by([("total", "descending"), ("lang", "ascending")])
-        )
-        planes = np.zeros((-(-len(profiles) // 8), 1 << slot_bits), np.uint8)
-        for number, grams in enumerate(profiles["grams"]):
-            for slots in _slots(grams.values.to_numpy().astype(np.uint32), planes.shape[1]):
-                planes[number // 8, slots] |= 1 << number % 8
-        return cls(tuple(profiles["lang"].to_pylist()), planes, orders)
+        totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
+        languages = sorted(totals, key=lambda lang: (-totals[lang], lang))
+        is_common = F.col("n") >= min_share * constant(totals, "map<string,long>")[F.col("lang")]
+        number = F.array_position(constant(languages, "array<string>"), F.col("lang")) - 1
+        numbers, grams = map(np.asarray, counts.where(is_common).select(number, "gram").toArrow().columns)
+        planes = np.zeros((-(-len(languages) // 8), 1 << slot_bits), np.uint8)
+        for slots in _slots(grams.astype(np.uint32), planes.shape[1]):
+            np.bitwise_or.at(planes, (numbers // 8, slots), (1 << numbers % 8).astype(np.uint8))
+        return cls(tuple(languages), planes, orders)
 
     @cached_property
     def false_positive_rates(self) -> np.ndarray:
@@ -153,4 +149,5 @@ def _count_grams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> It
             for rows in blocks(texts, _COUNT_BYTES):
                 hashes = [grams for grams, _, _ in _grams(texts[rows].to_pylist(), orders)]
                 grams, counts = pa.chunked_array(hashes, pa.uint32()).value_counts().flatten()
-                yield pa.record_batch([pa.repeat(lang, len(grams)), grams.cast(pa.int64()), counts], ["lang", "gram", "n"])
+                columns = [pa.repeat(lang, len(grams)), grams.cast(pa.int64()), counts]
+                yield pa.record_batch(columns, ["lang", "gram", "n"])
