@@ -3,8 +3,7 @@
 import hashlib
 import json
 from collections.abc import Callable, Collection, Iterable, Iterator
-from functools import lru_cache
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -13,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from hemline.llm.chat_template import ChatTemplate
 from hemline.llm.corpus import join_side, text_of
-from hemline.llm.tokenizer import load_tokenizer, share_tokenizer
+from hemline.llm.offsets import offset_encoder_for
+from hemline.llm.tokenizer import share_tokenizer
 from hemline.llm.workers import BLOCK_BYTES, ship_library
 from hemline.operators.ranking import with_running_total
 
@@ -57,17 +56,16 @@ def format_conversations(
     template = ChatTemplate((template or ChatTemplate()).role_markers, reserved)
 
     def examples(conversations: Iterable[tuple]) -> Iterator[tuple]:
-        tokenizer = _chat_tokenizer(definition.value, tuple(template.markers))
+        encoder = offset_encoder_for(definition.value, tuple(template.markers))
         for conv_id, part, is_whole, listed in conversations:
             text, spans = template.render(map(itemgetter("role", "text"), listed), begin=part == 0)
-            encoding = tokenizer.encode(text, add_special_tokens=False)
-            starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2).T.copy()
+            ids, starts, ends = encoder.encode(text)
             learned = [
                 (start, end + learn_closing_marker)
                 for turn, (start, end) in zip(listed, spans)
                 if turn["role"] in learn_roles
             ]
-            yield conv_id, part, is_whole, text, encoding.ids, starts, ends, span_mask(starts, ends, learned)
+            yield conv_id, part, is_whole, text, ids, starts, ends, span_mask(starts, ends, learned)
 
     conversations = _with_parts(turns, part_bytes).groupBy("conv_id", "part", "is_whole")
     listed = conversations.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))))
@@ -134,14 +132,6 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     return whole.join(oversized, is_listed, "left_anti").unionByName(split)
 
 
-@lru_cache(maxsize=1)
-def _chat_tokenizer(definition: str, markers: tuple[str, ...]) -> Tokenizer:
-    # A post-processor may trim white space off the offsets, which would leave gaps under the mask.
-    tokenizer = load_tokenizer(json.dumps(json.loads(definition) | {"post_processor": None}))
-    tokenizer.add_special_tokens(list(markers))
-    return tokenizer
-
-
 def _map_conversations(rows: DataFrame, convert: Callable[[Iterable], Iterable], columns: str) -> DataFrame:
     """Stream ``rows`` as tuples through ``convert``, which yields ``conv_id`` and ``columns``."""
     ship_library(rows.sparkSession)

@@ -44,11 +44,16 @@ def is_word_level(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and all(
-            token["content"].split() == [token["content"]]
-            and not any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-            for token in definition["added_tokens"]
-        )
+        and has_plain_special_tokens(definition)
+    )
+
+
+def has_plain_special_tokens(definition: dict) -> bool:
+    """Whether the added tokens hold no white space and match wherever their exact strings stand."""
+    return all(
+        token["content"].split() == [token["content"]]
+        and not any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        for token in definition["added_tokens"]
     )
 
 
