@@ -1,10 +1,13 @@
 """Allowing or blocking URLs: by hand-written site rules first, then by rules mined from labels."""
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from hemline.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# FP-growth lists every subset of a frequent basket, so long URLs enter as overlapping runs of tokens.
+# FP-growth lists every subset of a frequent basket. Longer baskets than this grow their patterns only as
+# far as a rule can reach, which finds the same rules.
 BASKET_TOKENS = 12
 
 _RANKING = ("confidence", "support", "verdict", "tokens")
@@ -72,17 +76,17 @@ class MinedRules:
     ) -> "MinedRules":
         """Mine all rows of ``labelled`` (``url``, boolean ``blocked``); a null label teaches nothing.
 
-        FP-growth proposes the token combinations that are frequent together with a verdict, from runs of
-        ``BASKET_TOKENS`` frequent tokens that overlap by half. The proposals are then counted on whole
-        URLs. A rule needs ``min_support`` of the rows and ``min_rows`` rows, and is left out if fewer of
-        its tokens give the same verdict as confidently.
+        FP-growth proposes every token combination that is frequent together with a verdict, however far
+        apart its tokens stand, and the proposals are then counted on all URLs. A rule needs ``min_support``
+        of the rows and ``min_rows`` rows, and is left out if fewer of its tokens give the same verdict as
+        confidently.
         """
         verdict = F.when(labelled["blocked"], BLOCK).otherwise(ALLOW)
         examples = labelled.where(labelled["blocked"].isNotNull())
         examples = examples.select(url_tokens(labelled["url"]).alias("held"), verdict.alias("label"))
         examples = examples.repartition(_n_tasks(examples))
         examples = materialize(examples.withColumn("row", F.monotonically_increasing_id()))
-        least = max(min_support * examples.count(), min_rows, 1)
+        least = math.ceil(max(min_support * examples.count(), min_rows, 1))
 
         proposals = _propose(examples, least, max_rule_tokens)
         right = F.count_if(F.col("label") == F.col("rule.verdict"))
@@ -141,28 +145,49 @@ def _best_site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Co
     return F.get(F.filter(listed, fits), 0)
 
 
-def _propose(examples: DataFrame, least: float, max_rule_tokens: int) -> DataFrame:
-    """``tokens``, rarest first, and ``verdict`` of the combinations that ``least`` baskets hold."""
-    occurrences = examples.select("row", "label", F.posexplode("held").alias("position", "token"))
-    frequent = Lookup.of(occurrences.groupBy("token").count().where(F.col("count") >= least), "token")
+def _propose(examples: DataFrame, least: int, max_rule_tokens: int) -> DataFrame:
+    """``tokens``, rarest first, and ``verdict`` of all combinations that could make a rule on ``least`` rows."""
+    occurrences = examples.select("row", "label", F.explode("held").alias("token"))
+    counts = occurrences.groupBy("token").agg(F.count("*").alias("count"), F.collect_set("label").alias("labels"))
+    frequent = Lookup.of(counts.where(F.col("count") >= least), "token")
     # With the count in front, items sort from rare to common, and before the verdicts.
     item = F.format_string("%019d %s", "count", "token")
-    urls = (
+    # A token seen with one label only is a certain rule, on which no combination can improve.
+    certain = frequent.table.where(F.size("labels") == 1).select(F.array_append("labels", item).alias("items"))
+    baskets = materialize(
         frequent.attach(occurrences, spread_by=F.col("row"))
-        .where(F.col("count").isNotNull())
+        .where(F.size("labels") > 1)
         .groupBy("row", "label")
-        .agg(F.sort_array(F.collect_list(F.struct("position", item.alias("item"))))["item"].alias("run"))
+        .agg(F.collect_list(item).alias("basket"))
     )
-    stride = BASKET_TOKENS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size("run") - stride, F.lit(1)), F.lit(stride))
-    basket = F.array_append(F.slice("run", "start", BASKET_TOKENS), F.col("label"))
-    itemsets = materialize(urls.withColumn("start", F.explode(starts)).select(basket.alias("items")))
-    if n_baskets := itemsets.count():
-        itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(itemsets).freqItemsets
     items = F.sort_array("items")
     tokens = F.transform(F.slice(items, 1, F.size(items) - 1), lambda entry: F.substring_index(entry, " ", -1))
+    itemsets = reduce(DataFrame.union, _frequent_itemsets(baskets, least, max_rule_tokens), certain)
     proposals = itemsets.select(tokens.alias("tokens"), F.element_at(items, -1).alias("verdict"))
-    return proposals.where(F.col("verdict").isin(ALLOW, BLOCK) & F.size("tokens").between(1, max_rule_tokens))
+    is_rule = F.col("verdict").isin(ALLOW, BLOCK) & F.size("tokens").between(1, max_rule_tokens)
+    return proposals.where(is_rule).distinct()
+
+
+def _frequent_itemsets(baskets: DataFrame, least: int, max_rule_tokens: int) -> Iterator[DataFrame]:
+    """Tables of ``items`` that between them hold every rule, with its label, of ``least`` baskets.
+
+    Short and long baskets are mined apart, under thresholds that add up to ``least + 1``. A combination
+    that misses both cannot be frequent overall (Savasere et al., 1995).
+    """
+    is_long = F.size("basket") > BASKET_TOKENS
+    sizes = Counter({(long, label): n for long, label, n in baskets.groupBy(is_long, "label").count().collect()})
+    least_long = min(least // 2, max(sizes[True, ALLOW], sizes[True, BLOCK])) + 1
+    least_short = least + 1 - least_long
+    if (n_short := sizes[False, ALLOW] + sizes[False, BLOCK]) >= least_short:
+        short = baskets.where(~is_long).select(F.array_append("basket", F.col("label")).alias("items"))
+        yield FPGrowth(minSupport=(least_short - 0.5) / n_short).fit(short).freqItemsets.select("items")
+    for label in (ALLOW, BLOCK):
+        if (n_long := sizes[True, label]) >= least_long:
+            # On sequences of one basket each, this is pattern growth with a bound on the pattern's length.
+            miner = PrefixSpan(minSupport=(least_long - 0.5) / n_long, maxPatternLength=max_rule_tokens)
+            long = baskets.where(is_long & (F.col("label") == label)).select(F.array("basket").alias("sequence"))
+            patterns = miner.findFrequentSequentialPatterns(long)
+            yield patterns.select(F.array_append(F.flatten("sequence"), label).alias("items"))
 
 
 def _probe(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def mined(examples):
     return MinedRules.mine(with_clashing_columns(examples))
 
 
-def test_mined_rules_match_counting_all_combinations(examples, mined):
+def rules_by_counting(examples):
     seen = {}
     for tokens, blocked in examples.dropna(subset="blocked").select(url_tokens(F.col("url")), "blocked").collect():
         for size in (1, 2, 3):
@@ -49,15 +49,37 @@ def test_mined_rules_match_counting_all_combinations(examples, mined):
         for verdict in ("allow", "block")
         if labels.count(verdict) >= 20 and labels.count(verdict) / len(labels) >= 0.8
     }
-    expected = {
+    return {
         (tokens, verdict): measures
         for (tokens, verdict), measures in strong.items()
         if all(measures[1] > strong.get((tokens - {token}, verdict), (0, 0))[1] for token in tokens)
     }
-    assert {(frozenset(r.tokens), r.verdict): (r.support, r.confidence) for r in mined.table.collect()} == expected
+
+
+def listed(mined):
+    return {(frozenset(rule.tokens), rule.verdict): (rule.support, rule.confidence) for rule in mined.table.collect()}
+
+
+def test_mined_rules_match_counting_all_combinations(examples, mined):
+    expected = rules_by_counting(examples)
+    assert listed(mined) == expected
     assert [set(tokens) for tokens, verdict in expected if verdict == "block"] == [{"host:free", "path:bets"}]
 
 
+def test_tokens_far_apart_make_a_rule_however_its_rows_divide_into_short_and_long(spark):
+    filler = "".join(f"/step{number}" for number in range(16))
+    n_long = {"alpha": 20, "beta": 11, "gamma": 10, "delta": 0}
+    rows = [
+        (f"http://{host}.example{filler * (copy < n_long[host])}/{topic}", host == topic)
+        for host in n_long
+        for topic in n_long
+        for copy in range(20)
+    ]
+    found = listed(MinedRules.mine(labelled(spark, rows)))
+    assert found == rules_by_counting(labelled(spark, rows))
+    assert all(found[frozenset({f"host:{name}", f"path:{name}"}), "block"] == (20, 1.0) for name in n_long)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
 def test_site_rules_come_first_and_odd_rows_are_each_judged(spark, mined, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
