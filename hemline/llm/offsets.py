@@ -2,6 +2,7 @@
 
 import json
 import re
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
@@ -15,6 +16,9 @@ from hemline.llm.tokenizer import has_plain_special_tokens, load_tokenizer
 # The characters with Unicode's White_Space property.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
+_PLAIN_WORD = re.compile(" [A-Za-z]+")
+# How a byte-level vocabulary spells a space.
+_SPELLED_SPACE = "Ġ"
 
 _CACHED_WORDS = 250_000
 _LONGEST_CACHED_WORD = 48
@@ -80,16 +84,22 @@ class _WordIds(dict[str, bytes]):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
+        ids = array("i", self._encode(word)).tobytes()
         if len(self) >= _CACHED_WORDS:
             self.clear()
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> list[int]:
+        # Most words need no splitting, and the model alone takes them at a third of the cost.
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(_SPELLED_SPACE + word[1:])]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
 
 def _token_bytes(definition: dict) -> np.ndarray:
     """The bytes of text that each id stands for. The vocabulary spells a byte as one character."""
