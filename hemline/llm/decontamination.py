@@ -73,16 +73,25 @@ class ContainmentSearch:
         items = self._items(benchmark)
         texts = docs.select(row_key(docs).alias("key"), text_of(docs).alias("text"))
         candidates = join_side(self._candidates(texts, items))
-        shared = F.size(F.array_intersect(self._shingles(F.col("text"), _spelled), "shingles"))
-        # A generator keeps the costly intersection from being copied into the filter that follows.
-        verified = (
-            texts.join(candidates, "key")
-            .join(join_side(items.select("item", "shingles", "needed")), "item")
-            .select("*", F.explode(F.array(shared)).alias("shared"))
-            .where(F.col("shared") >= F.col("needed"))
+        verified = self._overlaps(texts, items, candidates).where(F.col("count") >= F.col("needed"))
+        return verified.select("key", "item", (F.col("count") / F.col("size")).alias("containment"))
+
+    def _overlaps(self, texts: DataFrame, items: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The ``count`` of shingles that each candidate pair shares, with the item's ``size`` and ``needed``.
+
+        A document is shingled once, however many items it may hold, and meets them by document and shingle.
+        So neither a page that reprints a whole benchmark nor an item that many pages quote holds up one task.
+        """
+        sought = candidates.join(join_side(items.drop("hashes")), "item").select(
+            "key", "item", "needed", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
         )
-        containment = F.col("shared") / F.size("shingles")
-        return verified.select("key", "item", containment.alias("containment")).distinct()
+        # An outer generator keeps the optimizer from shingling each text again for a test of emptiness.
+        shingle = F.explode_outer(self._shingles(F.col("text"), _spelled)).alias("shingle")
+        held = texts.join(candidates, "key", "left_semi").select("key", shingle)
+        known = items.select(F.explode("shingles").alias("shingle"))
+        held = _possibly_indexed(*(side.withColumn("hash", F.xxhash64("shingle")) for side in (held, known)))
+        shared = sought.join(held.drop("hash").distinct().hint("merge"), ["key", "shingle"], "left_semi")
+        return shared.groupBy("key", "item", "needed", "size").count()
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """Each distinct ``item`` with its ``shingles``, sorted ``hashes`` and the overlap ``needed``."""
