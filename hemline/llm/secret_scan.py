@@ -64,7 +64,9 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s:/@]+:([^\s:/@]{3,})(?=@)", group=1),
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+        # A key whose last lines were cut off still gives most of itself away.
+        r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[A-Za-z0-9+/=]{20,}+)++",
     ),
 )
 
