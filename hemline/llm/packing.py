@@ -5,6 +5,7 @@ document is cut into full sequences and a rest. The rests of a pool are dealt in
 by multiway differencing, starting from the fewest windows that could hold them.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, batched, chain
 from typing import NamedTuple
@@ -129,6 +130,8 @@ def fit_windows(pieces: Sequence[Piece], capacity: int, cut_to_fit: bool) -> lis
     """
     pieces = list(pieces)
     n_windows = -(-sum(len(piece.ids) for piece in pieces) // capacity)
+    if not cut_to_fit:
+        n_windows = _enough_windows([len(piece.ids) for piece in pieces], n_windows, capacity)
     while True:
         lengths = [len(piece.ids) for piece in pieces]
         windows = balance(lengths, n_windows)
@@ -144,6 +147,22 @@ def fit_windows(pieces: Sequence[Piece], capacity: int, cut_to_fit: bool) -> lis
                     pieces[longest] = pieces[longest].part(0, -cut)
 
 
+def _enough_windows(lengths: Sequence[int], fewest: int, capacity: int) -> int:
+    """A window count at which uncut items fit, while one less does not.
+
+    Copies of a document just over half a window long need twice the ``fewest``, so the count rises in
+    doubling steps and is then bisected.
+    """
+
+    def fits(n_windows: int) -> bool:
+        return all(total <= capacity for total, _ in balance(lengths, n_windows))
+
+    low, step = fewest, 1
+    while not fits(high := fewest + step - 1):
+        low, step = high + 1, 2 * step
+    return bisect_left(range(high), True, low, key=fits)
+
+
 def _tokenize(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], np.int32)
     for batch in batches:

@@ -14,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hemline.llm import queries, tokenizer
+from hemline.llm import packing, queries, tokenizer
 from hemline.llm.differencing import balance
 from hemline.llm.packing import Piece, fit_windows, pack_documents, pack_pieces, piece_manifest
 from tests.llm.support import (
@@ -56,6 +56,20 @@ def test_the_window_count_rises_until_everything_fits():
     assert len(fit_windows(pieces_of([6] * 5), capacity=10, cut_to_fit=False)) == 5
 
 
+@pytest.mark.parametrize(("length", "n_windows"), [(1_025, 600), (700, 300), (512, 150)])
+def test_uncut_copies_of_an_awkward_length_fit_in_few_passes(monkeypatch, length, n_windows):
+    passes = []
+    monkeypatch.setattr(packing, "balance", lambda lengths, n: passes.append(n) or balance(lengths, n))
+    assert len(fit_windows(pieces_of([length] * 600), capacity=2_048, cut_to_fit=False)) == n_windows
+    assert len(passes) <= 20
+
+
+@pytest.mark.parametrize("length", [300, 700, 1_025, 1_500])
+def test_copies_of_an_awkward_length_are_cut_to_little_padding(length):
+    windows = fit_windows(pieces_of([length] * 2_000), capacity=2_048, cut_to_fit=True)
+    assert 2_000 * length >= 0.97 * 2_048 * len(windows)
+
+
 @given(st.lists(st.integers(1, 150), max_size=40), st.integers(1, 64), st.booleans(), st.integers(1, 20))
 def test_every_id_lies_in_exactly_one_sequence(lengths, capacity, cut_to_fit, pool_sequences):
     sequences = list(pack_pieces(pieces_of(lengths), capacity, cut_to_fit, pool_sequences))
