@@ -75,7 +75,8 @@ class LanguageFilter:
         """Per row: ``doc_id``, ``lang_pred`` and ``score``, the corrected share of n-grams in that language.
 
         Only the text is read. One that is null or has no letter, like any text when no language was
-        learned, gets ``und`` and 0. Ties go to the language with most training text. Nothing is shuffled.
+        learned, gets ``und`` and 0. Ties go to the language with most training text. A long text is read
+        whole, repeated rows and null ids each get a prediction, and no rows give none. Nothing is shuffled.
         """
         ship_library(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)

@@ -106,7 +106,8 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: MinedRul
     The longest site rule that fits decides and is named in ``rule``. Without one, the most confident
     mined rule whose tokens the URL holds decides and is named in ``mined_rule``. Ties go to higher
     support and then to ``block``. A URL that no rule fits, such as a null or malformed one, is allowed.
-    Only ``page_id`` and ``url`` are read; repeated rows and null ids are kept.
+    Only ``page_id`` and ``url`` are read, long URLs whole. Repeated rows and null ids are kept, and no
+    rows give none.
     """
     rows = pages.select("page_id", pages["url"].cast("string"))
     ranked = F.transform("rules", lambda rule: F.struct(*(rule[name].alias(name) for name in _RANKING)))
