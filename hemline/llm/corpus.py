@@ -20,11 +20,21 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     cores = spark.sparkContext.defaultParallelism
     if len(table.inputFiles()) >= cores:
         return table
-    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+    size = _files(spark, path).agg(F.sum("length")).first()[0] or 0
     tasks = size // _MIN_TASK_BYTES
     return table.repartition(min(tasks, cores), table[0]) if 1 < tasks < 4 * cores else table
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A hash of the names, sizes and times of a table's files, which changes when the table is rewritten."""
+    stamp = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return _files(spark, table_path(data_dir, name)).agg(F.bit_xor(stamp)).first()[0]
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def text_of(docs: DataFrame) -> Column:
     """The text of a row, empty where it is null. Bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(docs["text"].cast("string")), F.lit(""))
