@@ -9,7 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.llm.corpus import read_corpus_table
+from hemline.llm.corpus import read_corpus_table, table_stamp
 from hemline.llm.decontamination import ContainmentSearch
 from hemline.llm.packing import pack_documents, piece_manifest
 from hemline.llm.quality import Cascade
@@ -18,7 +18,7 @@ from hemline.llm.secret_scan import redact_secrets
 from hemline.llm.simhash import drop_near_duplicates
 from hemline.llm.tokenizer import tokenizer_path
 from hemline.session import build_session
-from hemline.sources.folders import exists
+from hemline.sources.folders import exists, publishing, read_json, write_json
 from hemline.sources.tables import publish_parquet
 from hemline.workspace import scratch_path
 
@@ -61,10 +61,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the documents of ``sf_dir`` and return the last one's table.
 
     Each table appears under ``output_dir`` whole or not at all, and a stage whose table is there is
-    skipped. So a stopped run resumes in the same folder, and new input needs a new one. The default
-    is a new folder under ``spark.checkpoint.dir``.
+    skipped. So a stopped run resumes in the same folder, while changed input is refused there. The
+    default is a new folder under ``spark.checkpoint.dir``.
     """
-    output_dir = output_dir or scratch_path(spark, "corpus")
+    if output_dir:
+        _claim(spark, sf_dir, output_dir)
+    else:
+        output_dir = scratch_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
         path = f"{output_dir}/{number}_{name}"
@@ -74,6 +77,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _claim(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Record which input ``output_dir`` belongs to, so that its tables are never taken for another's."""
+    stamps = {name: table_stamp(spark, sf_dir, name) for name in ("documents", "benchmark")}
+    path = f"{output_dir}/_input.json"
+    if not exists(spark, path):
+        with publishing(spark, path) as staging:
+            write_json(spark, staging, stamps)
+    if changed := [name for name, stamp in read_json(spark, path).items() if stamp != stamps[name]]:
+        raise ValueError(f"{output_dir} was made from other files of {' and '.join(changed)}; name a new folder")
+
+
 def main() -> None:
     """Run the pipeline on the folders named on the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
