@@ -62,5 +62,15 @@ def test_each_filtering_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, k
     assert bag(stage(spark, docs, folder)) == bag((*ODD_ROWS[n], *CLASHING, None, None) for n in kept)
 
 
+@pytest.mark.parametrize("table", ["documents", "benchmark"])
+def test_a_run_does_not_resume_on_changed_input(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    folder, _ = data_folder(spark, tmp_path, PLANTED[:1])
+    corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet", mode="append")
+    with pytest.raises(ValueError, match=f"other files of {table};"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])[0]).collect() == []
