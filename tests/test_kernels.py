@@ -62,3 +62,43 @@ def test_most_pairs_are_never_ranked(monkeypatch, kind):
     monkeypatch.setattr(kernels, "_largest", lambda scores, n: ranked.append(scores.size) or largest(scores, n))
     assert len(_search(_photos(kind), np.arange(N_PRODUCTS), operator.ne)) == N_PRODUCTS * K
     assert sum(ranked) < N_PRODUCTS**2 / 3
+
+
+def _sweep(vectors, groups, allows, queries):
+    ids = np.random.default_rng(2).permutation(N_PRODUCTS)
+    demand = pa.array(ids * 10.0, mask=ids % 7 == 0)
+    products = pa.record_batch({"id": ids, "group": groups[ids], "vector": list(vectors[ids]), "demand": demand})
+    asking, offered = (
+        pa.concat_batches(list(kernels.pack_products([side], SIZE)))["products"].to_pylist()
+        for side in (products.filter(np.isin(ids, queries)), products)
+    )
+    rows = {"asking": asking + [None] * (len(offered) - 1), "offered": [None] * (len(asking) - 1) + offered}
+    return pa.Table.from_batches(kernels.sweep(iter(pa.table(rows).to_batches(3)), SIZE, K, allows))
+
+
+@pytest.mark.parametrize("kind", ["few directions", "tight clusters", "no structure"])
+@pytest.mark.parametrize(("n_groups", "allows"), [(1, None), (N_PRODUCTS, operator.ne), (4, operator.lt)])
+def test_a_sweep_over_many_blocks_loses_no_neighbour(monkeypatch, kind, n_groups, allows):
+    monkeypatch.setattr(kernels, "_SWEPT_ROWS", 700)
+    monkeypatch.setattr(kernels, "_MIN_PROJECTED_ROWS", 500)
+    vectors, groups, queries = _photos(kind), np.arange(N_PRODUCTS) % n_groups, range(0, N_PRODUCTS, 13)
+    answers = _sweep(vectors, groups, allows, queries)
+    demand = [10.0 * key if key % 7 else None for key in answers["neighbor_id"].to_pylist()]
+    assert answers["neighbor_demand"].to_pylist() == demand
+    found, units = answers.to_pandas(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
+    for query in queries:
+        similarity = units @ units[query]
+        ranked = np.argsort(-similarity.round(9), kind="stable")
+        expected = (ranked[allows(groups[ranked], groups[query])] if allows else ranked)[:K]
+        own = found[found.id == query]
+        assert list(own.neighbor_id) == list(expected)
+        np.testing.assert_allclose(own.similarity, similarity[expected], rtol=0, atol=1e-12)
+
+
+def test_a_sweep_carries_each_querys_bar_from_block_to_block(monkeypatch):
+    monkeypatch.setattr(kernels, "_SWEPT_ROWS", 700)
+    choose, anew = kernels._Candidates.choose, []
+    monkeypatch.setattr(kernels._Candidates, "choose", lambda self, rows: anew.append(len(rows)) or choose(self, rows))
+    ids = np.arange(N_PRODUCTS)
+    assert len(_sweep(_photos("no structure"), ids, operator.ne, ids)) == N_PRODUCTS * K
+    assert sum(anew) < 2 * N_PRODUCTS
