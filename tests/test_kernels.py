@@ -102,3 +102,33 @@ def test_a_sweep_carries_each_querys_bar_from_block_to_block(monkeypatch):
     ids = np.arange(N_PRODUCTS)
     assert len(_sweep(_photos("no structure"), ids, operator.ne, ids)) == N_PRODUCTS * K
     assert sum(anew) < 2 * N_PRODUCTS
+
+
+def test_a_sweep_skips_the_candidates_of_distant_regions(monkeypatch):
+    monkeypatch.setattr(kernels, "_SWEPT_ROWS", 700)
+    exceeding, weighed = kernels._exceeding, []
+    monkeypatch.setattr(
+        kernels, "_exceeding", lambda a, b, bars: weighed.append(len(a) * len(b)) or exceeding(a, b, bars)
+    )
+    rng, ids = np.random.default_rng(5), np.arange(N_PRODUCTS)
+    styles = rng.normal(size=(30, SIZE))[rng.integers(30, size=N_PRODUCTS)]
+    vectors = styles + 0.5 * rng.normal(size=styles.shape)
+    found = _sweep(vectors, ids, operator.ne, ids).sort_by("id")
+    assert 0 < sum(weighed) < N_PRODUCTS**2 / 10
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = np.argsort(-(units[::7] @ units.T).round(9), kind="stable")[:, 1 : K + 1]
+    np.testing.assert_array_equal(found["neighbor_id"].to_numpy().reshape(-1, K)[::7], expected)
+
+
+@pytest.mark.parametrize("size", [2, 3, 20])
+def test_regions_skip_no_pair_that_reaches_its_bar(size):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(2, 900, size))
+    queries, candidates = (vectors / np.linalg.norm(vectors, axis=2, keepdims=True)).astype(np.float32)
+    candidates[:20], candidates[20:60] = 0, queries[:40]
+    bars = rng.choice([-1.0001, -0.5, -1e-4, 0.5, 0.9, 0.9999], len(queries)).astype(np.float32)
+    regions, is_found = kernels._Regions(queries), np.zeros((len(queries), len(candidates)), bool)
+    regions.divide(candidates)
+    for rows, columns in regions.reaching(np.arange(len(queries)), bars):
+        is_found[rows, columns] = True
+    assert is_found[queries @ candidates.T > bars[:, None] + 1e-6].all()
