@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hemline.neighbors import search
+from hemline.neighbors.cells import block_number
 from hemline.neighbors.search import EARLIER_SEASONS, OTHER_FOLDS, OTHER_PRODUCTS, exact_neighbors, with_vectors
 from hemline.sources.tables import small_table
+from tests.support import assert_rows, rows_of
 
 N_PRODUCTS, K = 120, 3
 
@@ -29,3 +32,22 @@ def test_rows_to_rank_do_not_grow_with_the_number_of_blocks(monkeypatch, product
     monkeypatch.setattr(search, "best_candidates", lambda rows, k: ranked.append(rows.count()) or rank(rows, k))
     exact_neighbors(products if is_one_table else products.select("*"), products, K, eligible)
     assert 0 < sum(ranked) <= 2 * K * N_PRODUCTS
+
+
+@pytest.mark.parametrize(
+    ("eligible", "is_one_table", "placing_rows"),
+    [(OTHER_FOLDS, True, 60), (EARLIER_SEASONS, False, 60), (OTHER_PRODUCTS, False, 0)],
+)
+def test_cells_lose_no_neighbour_however_few_they_hold(monkeypatch, products, eligible, is_one_table, placing_rows):
+    corpus = products if is_one_table else products.where("id % 3 > 0")
+    expected = rows_of(exact_neighbors(products, corpus, K, eligible))
+    limits = {"MAX_BLOCK_ROWS": 15, "MAX_BROADCAST_QUERIES": 0, "CELL_ROWS": 4, "PLACING_ROWS": placing_rows}
+    for name, value in limits.items():
+        monkeypatch.setattr(search, name, value)
+    assert_rows(exact_neighbors(products, corpus, K, eligible), expected, 1e-12)
+
+
+def test_a_cell_with_most_products_is_spread_over_equal_blocks(spark):
+    cell = F.when(F.col("id") < 100, 0).otherwise(2)
+    blocks = spark.range(8_000).groupBy(block_number(cell, [100, 0, 7_900], 8)).count()
+    assert dict(blocks.collect()) == pytest.approx(dict.fromkeys(range(8), 1_000), rel=0.15)
