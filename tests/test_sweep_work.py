@@ -65,3 +65,14 @@ def unscreened(monkeypatch):
 def test_a_query_brings_a_bar_from_its_own_cell(unscreened, groups, allows):
     _check_sweep(_photos(), groups, allows)
     assert sum(unscreened) < N_PRODUCTS / 10
+
+
+def test_candidates_far_from_all_queries_are_skipped(monkeypatch):
+    exceeding, weighed = kernels._exceeding, []
+    monkeypatch.setattr(
+        kernels, "_exceeding", lambda a, b, bars: weighed.append(len(a) * len(b)) or exceeding(a, b, bars)
+    )
+    # With one centre for all queries, only the candidates' own regions can tell near from far.
+    monkeypatch.setattr(kernels, "_REGIONS", 1)
+    _check_sweep(_photos(), IDS, operator.ne, n_asking=8)
+    assert 0 < sum(weighed) < 8 * kernels._PACKED_ROWS * N_PRODUCTS / 5
