@@ -51,3 +51,9 @@ def test_a_cell_with_most_products_is_spread_over_equal_blocks(spark):
     cell = F.when(F.col("id") < 100, 0).otherwise(2)
     blocks = spark.range(8_000).groupBy(block_number(cell, [100, 0, 7_900], 8)).count()
     assert dict(blocks.collect()) == pytest.approx(dict.fromkeys(range(8), 1_000), rel=0.15)
+
+
+def test_candidates_are_read_once_for_two_blocks_of_queries():
+    n_products = 96 * search.MAX_BLOCK_ROWS
+    height, width = search._sweep_grid(n_products, n_products, cores=12)
+    assert height == 48 and n_products**2 / (height * width) <= search.MAX_SWEEP_PAIRS
