@@ -76,3 +76,12 @@ def test_candidates_far_from_all_queries_are_skipped(monkeypatch):
     monkeypatch.setattr(kernels, "_REGIONS", 1)
     _check_sweep(_photos(), IDS, operator.ne, n_asking=8)
     assert 0 < sum(weighed) < 8 * kernels._PACKED_ROWS * N_PRODUCTS / 5
+
+
+def test_a_few_odd_queries_do_not_cost_the_others_their_short_sketches(monkeypatch):
+    divide, widths = kernels._Regions.divide, set()
+    monkeypatch.setattr(kernels._Regions, "divide", lambda self, rows: widths.add(rows.shape[1]) or divide(self, rows))
+    # The lowest ids have the latest season, so a query without a photo ties with many candidates behind them.
+    seasons = np.where(IDS < N_PRODUCTS / 2, 2, IDS % 2)
+    _check_sweep(_photos(n_missing=200), seasons, operator.lt)
+    assert max(widths) < SIZE / 2
