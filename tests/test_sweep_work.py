@@ -85,3 +85,9 @@ def test_a_few_odd_queries_do_not_cost_the_others_their_short_sketches(monkeypat
     seasons = np.where(IDS < N_PRODUCTS / 2, 2, IDS % 2)
     _check_sweep(_photos(n_missing=200), seasons, operator.lt)
     assert max(widths) < SIZE / 2
+
+
+@pytest.mark.parametrize(("groups", "allows"), [(IDS, None), (IDS % 5, operator.ne)])
+def test_queries_without_a_photo_ask_once_for_their_group(unscreened, groups, allows):
+    _check_sweep(_photos(n_missing=400), groups, allows)
+    assert sum(unscreened) < N_PRODUCTS / 10
