@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hemline.neighbors import search
 from hemline.neighbors.cells import block_number
 from hemline.neighbors.search import EARLIER_SEASONS, OTHER_FOLDS, OTHER_PRODUCTS, exact_neighbors, with_vectors
+from hemline.operators import lookup
 from hemline.sources.tables import small_table
 from tests.support import assert_rows, rows_of
 
@@ -57,3 +58,17 @@ def test_candidates_are_read_once_for_two_blocks_of_queries():
     n_products = 96 * search.MAX_BLOCK_ROWS
     height, width = search._sweep_grid(n_products, n_products, cores=12)
     assert height == 48 and n_products**2 / (height * width) <= search.MAX_SWEEP_PAIRS
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, -1])
+def test_copies_are_found_without_sorting_or_storing_vectors(monkeypatch, products, broadcast_bytes):
+    placeholder = F.array_repeat(F.lit(1.0), 6)
+    vector = F.when(F.col("id") % 2 == 0, placeholder).when(F.col("id") % 3 > 0, F.col("vector"))
+    copied = products.withColumn("vector", vector).withMetadata("vector", {"size": 6})
+    expected = rows_of(exact_neighbors(copied, copied, K, OTHER_PRODUCTS))
+    checkpoint, stored = type(copied).checkpoint, []
+    monkeypatch.setattr(type(copied), "checkpoint", lambda rows: stored.extend(rows.columns) or checkpoint(rows))
+    monkeypatch.setattr(search, "MAX_BLOCK_ROWS", 15)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    assert_rows(exact_neighbors(copied, copied, K, OTHER_PRODUCTS), expected, 1e-12)
+    assert stored and "vector" not in stored
