@@ -72,3 +72,9 @@ def test_copies_are_found_without_sorting_or_storing_vectors(monkeypatch, produc
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     assert_rows(exact_neighbors(copied, copied, K, OTHER_PRODUCTS), expected, 1e-12)
     assert stored and "vector" not in stored
+
+
+@pytest.mark.parametrize("n_visitors", [200_000, 2_000_000])
+def test_a_much_visited_cell_is_cut_into_tiles_of_bounded_size(n_visitors):
+    height, width = search._grid(n_visitors, 3_000, search.MAX_TILE_PAIRS)
+    assert width == 1 and search.MAX_BLOCK_ROWS < n_visitors / height <= 2 * search.MAX_BLOCK_ROWS
